@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemetrics.operators.ordering import with_earlier
+from storemetrics.operators.skew import for_skewed_join, hot_values
 from storemetrics.plans.sales import ordered_items
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
@@ -17,22 +18,19 @@ def order_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     pair = ["customer_id", "product_id"]
-    items = materialize(
-        ordered_items(shop.orders, shop.items).selectExpr(*pair, "order_timestamp AS time", "item_id", "order_id")
-    )
-    views = materialize(
-        shop.views.join(items.select(pair).distinct(), pair, "left_semi").selectExpr(
-            *pair, "view_timestamp AS time", "id AS view_id"
-        )
-    )
+    items = ordered_items(shop.orders, shop.items).selectExpr(*pair, "order_timestamp AS time", "item_id", "order_id")
+    views = shop.views.selectExpr(*pair, "view_timestamp AS time", "id AS view_id")
+    relevant = views.join(for_skewed_join(items.select(pair).distinct()), pair, "left_semi")
+    both = materialize(items.unionByName(relevant, allowMissingColumns=True))
     is_view = F.col("view_id").isNotNull()
     timeline = with_earlier(
-        items.unionByName(views, allowMissingColumns=True),
+        both,
         # Views have no item id and nulls sort first, so a view at the order's very instant precedes it.
         order=["time", "item_id", "view_id"],
         by=pair,
         sums={"earlier_views": is_view.cast("int")},
-        maxima={"latest": F.when(is_view, F.struct("time", "view_id"))},
+        latest={"latest": F.when(is_view, F.struct("time", "view_id"))},
+        hot=hot_values(both, "customer_id"),
     )
     return timeline.where(~is_view).select(
         "item_id",

@@ -4,48 +4,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.dates import time_slot
-from storemetrics.functions.figures import zero_if_null
+from storemetrics.operators.skew import hot_values, is_among
 from storemetrics.plans.activity import events
-from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
 
 def browsing_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
     """One row per visit: its first and last time, views, orders and distinct products viewed.
 
-    A pause of `pause_minutes` or more starts a new visit. No such pause fits inside a time slot of that
-    length, so events are first summed per slot. The window by customer then sees one row per slot, however
-    many events a shared account or a crawler has.
+    A pause of `pause_minutes` or more starts a new visit. Ordinary customers take a single shuffle. The
+    events of a shared account or a crawler are first reduced to time slots, inside which no such pause fits.
     """
     shop = Shop(spark, data_dir)
-    slots = materialize(_slots(events(shop.views, shop.orders), pause_minutes))
-    session = ["customer_id", "session_start"]
-    viewed = shop.views.select("customer_id", time_slot("view_timestamp", pause_minutes).alias("slot"), "product_id")
-    products = (
-        viewed.join(slots, ["customer_id", "slot"])
-        .groupBy(session)
-        .agg(F.count_distinct("product_id").alias("products"))
-    )
-    sessions = slots.groupBy(session).agg(
-        F.max("last").alias("session_end"), F.sum("views").alias("views"), F.sum("orders").alias("orders")
-    )
-    return sessions.join(products, session, "left").withColumn("products", zero_if_null("products"))
-
-
-def _slots(activity: DataFrame, pause_minutes: int) -> DataFrame:
-    """Each customer's time slots with events, and the start of the visit that each belongs to."""
-    history = Window.partitionBy("customer_id").orderBy("slot")
-    goes_on = F.col("first") - F.lag("last").over(history) < F.make_dt_interval(mins=F.lit(pause_minutes))
-    return (
-        activity.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", time_slot("time", pause_minutes).alias("slot"))
-        .agg(
-            F.min("time").alias("first"),
-            F.max("time").alias("last"),
-            F.sum("views").alias("views"),
-            F.sum("orders").alias("orders"),
-        )
-        .withColumn("starts", F.when(goes_on, None).otherwise(F.col("first")))
-        .withColumn("session_start", F.max("starts").over(history.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("starts")
+    orders = shop.orders.withColumn("product_id", F.lit(None))
+    activity = events(shop.views, orders, "product_id").where("customer_id IS NOT NULL")
+    busy = hot_values(activity, "customer_id")
+    ordinary = activity.where(~is_among("customer_id", busy))
+    sessions = _summarized(_with_session_start(ordinary, "time", "time", pause_minutes))
+    if busy:
+        slotted = activity.where(is_among("customer_id", busy)).withColumn("slot", time_slot("time", pause_minutes))
+        slots = slotted.groupBy("customer_id", "slot").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        starts = _with_session_start(slots, "first", "last", pause_minutes)
+        sessions = sessions.union(_summarized(slotted.join(starts, ["customer_id", "slot"])))
+    return sessions
+
+
+def _with_session_start(stretches: DataFrame, first: str, last: str, pause_minutes: int) -> DataFrame:
+    """Add the start of its visit to each stretch of activity that lasts from `first` to `last`."""
+    history = Window.partitionBy("customer_id").orderBy(first)
+    goes_on = F.col(first) - F.lag(last).over(history) < F.make_dt_interval(mins=F.lit(pause_minutes))
+    marked = stretches.withColumn("opening", F.when(goes_on, None).otherwise(F.col(first)))
+    return marked.withColumn("session_start", F.max("opening").over(history))
+
+
+def _summarized(activity: DataFrame) -> DataFrame:
+    return activity.groupBy("customer_id", "session_start").agg(
+        F.max("time").alias("session_end"),
+        F.sum("views").alias("views"),
+        F.sum("orders").alias("orders"),
+        F.count_distinct("product_id").alias("products"),
     )

@@ -40,17 +40,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def _demand(shop: Shop) -> DataFrame:
-    catalogue = with_name(with_name(shop.products, shop.categories, "category"), shop.brands, "brand")
-    return (
+    """The names are looked up last, when the facts are already reduced to a few rows per day and city."""
+    totals = F.sum("views").alias("views"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue")
+    by_ids = (
         with_city(product_events(shop), shop.customers, "left")
-        .join(catalogue.withColumnRenamed("id", "product_id"), "product_id")
-        .groupBy(*DEMAND.key)
-        .agg(
-            F.sum("views").alias("views"),
-            F.sum("units").alias("units"),
-            money_sum(F.when(F.col("units") != 0, F.col("units") * F.col("price"))).alias("revenue"),
-        )
+        .join(shop.products.withColumnRenamed("id", "product_id"), "product_id")
+        .withColumn("revenue", F.when(F.col("units") != 0, F.col("units") * F.col("price")))
+        .groupBy("date", "city", "category_id", "brand_id")
+        .agg(*totals)
     )
+    named = with_name(with_name(by_ids, shop.categories, "category"), shop.brands, "brand")
+    return named.groupBy(*DEMAND.key).agg(*totals)
 
 
 def _daily(shop: Shop) -> DataFrame:

@@ -56,10 +56,13 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     prior = _prior_strength(tastes, shelves)
     own_taste = F.when(F.col("shelf").isNotNull(), F.col("viewed") * F.col("shelf_share")).otherwise(0)
     best = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
+    # A customer has a few candidates per category, so one shuffle by customer can serve all that follows.
     return (
         join_null_safe(_first_unseen(tastes, pages, places), shelves, ["shelf", "page", "slot"])
+        .select("customer_id", "product_id", (own_taste + prior * F.col("shop_share")).alias("weight"))
+        .repartition("customer_id")
         .groupBy("customer_id", "product_id")
-        .agg(F.max(own_taste + prior * F.col("shop_share")).alias("weight"))
+        .agg(F.max("weight").alias("weight"))
         .withColumn("place", F.row_number().over(best))
         .where(F.col("place") <= places)
         .join(tastes.where("shelf IS NULL"), "customer_id")
@@ -108,7 +111,12 @@ def _first_unseen(tastes: DataFrame, pages: DataFrame, places: int) -> DataFrame
     """
     shelf = ["customer_id", "shelf"]
     following = pages.where(_PAGE - F.bit_count("seen") < places).selectExpr(*shelf, "page + 1 AS page")
-    deeper = join_null_safe(join_null_safe(following, pages, [*shelf, "page"], "left"), tastes.drop("seen"), shelf)
+    with_room = (
+        join_null_safe(following, pages, [*shelf, "page"], "left")
+        .where(zero_if_null(F.bit_count("seen")) < _PAGE)
+        .withColumn("n", F.row_number().over(Window.partitionBy(shelf).orderBy("page")))
+    )
+    deeper = join_null_safe(with_room.where(F.col("n") <= places).drop("n"), tastes.drop("seen"), shelf)
     opened = tastes.withColumn("page", F.lit(0)).unionByName(deeper).withColumn("seen", zero_if_null("seen"))
     last_slot = F.least(F.bit_count("seen") + places, F.lit(_PAGE)) - 1
     unseen_before = F.expr("slot - bit_count(seen & ~shiftleft(-1L, slot))")

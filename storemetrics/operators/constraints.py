@@ -84,6 +84,18 @@ def occurrences(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("occurrences"))
 
 
+def count_violations(rows: DataFrame, rules: Sequence[Rule], unique: Sequence[str] = ()) -> DataFrame:
+    """(column_name, rule, bad_rows) for each of `rules`, all in one pass, and for each `unique` column."""
+
+    def counted(column: str, rule: str, bad_rows: Column) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), bad_rows.alias("bad_rows"))
+
+    in_one_pass = rows.agg(F.array(*(counted(r.column, r.name, F.count_if(r.broken)) for r in rules)).alias("counts"))
+    clashing = F.expr("coalesce(sum(occurrences) FILTER (WHERE occurrences > 1), 0)")
+    by_value = (occurrences(rows, column).agg(F.array(counted(column, "unique", clashing))) for column in unique)
+    return reduce(DataFrame.union, by_value, in_one_pass).select(F.inline("counts"))
+
+
 def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Add the columns that `rows` omit. As in a database, a null that was supplied stays null."""
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})

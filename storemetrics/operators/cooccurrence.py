@@ -86,9 +86,10 @@ def _prepare(members: DataFrame, min_baskets: int, most_bits: int) -> _Baskets:
 def _combine(members: DataFrame, stem: Sequence[str] = ()) -> DataFrame:
     """(basket, lanes, *stem, low, high, bits) for two items of a basket and stem, made tile by tile."""
     placed = members.selectExpr("*", "pmod(hash(item), lanes) AS lane", "explode(sequence(0, lanes - 1)) AS other")
-    tiles = placed.groupBy(
-        "basket", "lanes", *stem, F.least("lane", "other").alias("row"), F.greatest("lane", "other").alias("column")
-    ).agg(
+    placed = placed.withColumns({"row": F.least("lane", "other"), "column": F.greatest("lane", "other")})
+    tile = ["basket", "lanes", *stem, "row", "column"]
+    # Rows may arrive partitioned by basket, which would satisfy the grouping but keep its tiles together.
+    tiles = placed.repartition(*tile).groupBy(tile).agg(
         F.expr("collect_list(struct(item, bits)) FILTER (WHERE lane <= other) AS across"),
         F.expr("collect_list(struct(item, bits)) FILTER (WHERE lane >= other) AS down"),
     )

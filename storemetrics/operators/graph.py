@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import zero_if_null
+from storemetrics.operators.skew import for_skewed_join
 from storemetrics.scratch import materialize
 
 _EDGES_PER_LANE = 100_000
@@ -28,8 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_below(links: DataFrame) -> DataFrame:
-    # The rebalancing ends the aggregation's stage, without which Spark couldn't split a hub's join.
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).hint("rebalance")
+    return for_skewed_join(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

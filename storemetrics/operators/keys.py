@@ -29,7 +29,7 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
 def repeats(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """The `rows` that share their `key` with another row, each with the `lowest` id of its key."""
     groups = rows.groupBy(*key).agg(F.min(id_column).alias("lowest"), F.count("*").alias("_rows"))
-    # Spark can split a hot key in a join with a written table, but not with a running aggregation.
+    # Once written, the repeated keys are broadcast if they prove few; if not, Spark can split a hot one.
     return join_null_safe(rows, materialize(groups.where("_rows > 1").drop("_rows")), key)
 
 

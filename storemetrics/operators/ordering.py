@@ -7,12 +7,14 @@ windows and broadcasts over those summaries.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import zero_if_null
+from storemetrics.operators.skew import is_among
 from storemetrics.scratch import materialize
 from storemetrics.session import local_rows
 
@@ -46,34 +48,66 @@ def with_earlier(
     order: Sequence[Column | str],
     by: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the rows that come strictly before each row in its `by` group.
+    """Add figures over the rows that come strictly before each row in its `by` group.
 
-    `order` must not tie within a group. A group's first row gets sums of 0 and null maxima. The maximum
-    of a struct that starts with the order's columns is the latest earlier value, as in an as-of join.
+    `sums` are running totals that start at 0. `latest` are the last earlier values that aren't null, as
+    in an as-of join; they need an ascending order. `order` must not tie within a group.
+
+    If `hot` lists the values of the first `by` column that have large groups (see `hot_values`), only
+    their rows are cut into blocks, and the others take a plain window.
     """
-    sums, maxima = sums or {}, maxima or {}
-    values = {**sums, **maxima}
-    combine = {name: F.sum if name in sums else F.max for name in values}
-    blocks = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
-    blocks = blocks.withColumn("_group", F.struct(*by) if by else F.lit(0))
-
-    # Only the last group of a block can go on in the next one.
-    last_groups = blocks.groupBy("_block").agg(F.max("_group").alias("_group"))
-    tails = blocks.join(F.broadcast(last_groups), ["_block", "_group"]) if by else blocks
-    tails = tails.groupBy("_block", "_group").agg(*(combine[n](v).alias(n) for n, v in values.items()))
-    so_far = Window.partitionBy("_group").orderBy("_block")
-    carried = tails.select(
-        F.lead("_block").over(Window.orderBy("_block")).alias("_block"),
-        "_group",
-        *(combine[name](name).over(so_far).alias(f"_carried_{name}") for name in values),
-    )
+    running = _Running(order, sums or {}, latest or {})
+    if hot is None:
+        return running.in_blocks(rows, by)
+    ordinary = running.in_windows(rows.where(~is_among(by[0], hot)), by)
+    return ordinary.union(running.in_blocks(rows.where(is_among(by[0], hot)), by)) if hot else ordinary
 
-    before = Window.partitionBy("_block", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = blocks.withColumns({name: combine[name](value).over(before) for name, value in values.items()})
-    return inside.join(F.broadcast(carried), ["_block", "_group"], "left").select(
-        *rows.columns,
-        *((zero_if_null(name) + zero_if_null(f"_carried_{name}")).alias(name) for name in sums),
-        *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
-    )
+
+@dataclass(frozen=True)
+class _Running:
+    order: Sequence[Column | str]
+    sums: Mapping[str, Column]
+    latest: Mapping[str, Column]
+
+    def in_windows(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        before = Window.partitionBy(*by).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.select(
+            "*",
+            *(zero_if_null(F.sum(value).over(before)).alias(name) for name, value in self.sums.items()),
+            *(F.last(value, ignorenulls=True).over(before).alias(name) for name, value in self.latest.items()),
+        )
+
+    def in_blocks(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        ranges = rows.repartitionByRange(*by, *self.order)
+        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+        blocks = blocks.withColumn("_group", F.struct(*by) if by else F.lit(0))
+        carried = F.broadcast(self._carried(blocks))
+        return (
+            self.in_windows(blocks, ["_block", *by])
+            .join(carried, ["_block", "_group"], "left")
+            .select(
+                *rows.columns,
+                *((F.col(name) + zero_if_null(f"_carried.{name}")).alias(name) for name in self.sums),
+                *(F.coalesce(name, f"_carried.{name}.value").alias(name) for name in self.latest),
+            )
+        )
+
+    def _carried(self, blocks: DataFrame) -> DataFrame:
+        """What each block inherits. Only the last group of the block before can go on in it."""
+        figures = {name: (F.sum, value) for name, value in self.sums.items()} | {
+            name: (F.max, F.when(value.isNotNull(), F.struct(F.struct(*self.order), value.alias("value"))))
+            for name, value in self.latest.items()
+        }
+        last_groups = blocks.groupBy("_block").agg(F.max("_group").alias("_group"))
+        tails = (
+            blocks.join(F.broadcast(last_groups), ["_block", "_group"])
+            .groupBy("_block", "_group")
+            .agg(*(combine(value).alias(name) for name, (combine, value) in figures.items()))
+        )
+        so_far = Window.partitionBy("_group").orderBy("_block")
+        totals = (combine(name).over(so_far).alias(name) for name, (combine, _) in figures.items())
+        next_block = F.lead("_block").over(Window.orderBy("_block"))
+        return tails.select(next_block.alias("_block"), "_group", F.struct(*totals).alias("_carried"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import ratio
 from storemetrics.operators.cooccurrence import frequent_sets, top_companions
-from storemetrics.plans.sales import sold_items
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
@@ -35,5 +34,6 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int =
 
 
 def _basket_members(shop: Shop) -> DataFrame:
-    sold = sold_items(shop.orders, shop.items, shop.products)
-    return materialize(sold.selectExpr("order_id AS basket", "product_id AS item").distinct())
+    members = shop.items.selectExpr("order_id AS basket", "product_id AS item").distinct()
+    stored = members.join(shop.orders, F.expr("basket = id"), "left_semi")
+    return materialize(stored.join(shop.products, F.expr("item = id"), "left_semi"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.operators.graph import page_rank
 from storemetrics.operators.ordering import with_earlier
+from storemetrics.operators.skew import hot_values
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
@@ -19,15 +20,19 @@ def product_browse_rank(spark: SparkSession, data_dir: str, damping: float = 0.8
 
 def _moves(views: DataFrame, products: DataFrame) -> DataFrame:
     """How often a customer's next view of the day led from one stored product to another."""
-    kept = (
-        views.where("customer_id IS NOT NULL")
-        .join(products, "product_id", "left_semi")
-        .selectExpr("customer_id", "date(view_timestamp) AS date", "view_timestamp", "id", "product_id")
+    known = views.where("customer_id IS NOT NULL")
+    kept = known.join(products, "product_id", "left_semi").selectExpr(
+        "customer_id", "date(view_timestamp) AS date", "view_timestamp", "id", "product_id"
+    )
+    steps = with_earlier(
+        kept,
+        order=["view_timestamp", "id"],
+        by=["customer_id", "date"],
+        latest={"source": F.col("product_id")},
+        hot=hot_values(known, "customer_id"),
     )
-    order = ["view_timestamp", "id"]
-    steps = with_earlier(kept, order, by=["customer_id", "date"], maxima={"previous": F.struct(*order, "product_id")})
     return (
-        steps.selectExpr("previous.product_id AS source", "product_id AS target")
+        steps.withColumnRenamed("product_id", "target")
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -1,4 +1,4 @@
-"""Audits of the stored tables: broken links, and why revenue figures differ from each other."""
+"""Audits of the stored tables: broken constraints, and why revenue figures differ from each other."""
 
 from functools import reduce
 
@@ -7,22 +7,13 @@ from pyspark.sql import functions as F
 
 from storemetrics.functions.dates import week_start
 from storemetrics.functions.figures import MONEY, money_sum, zero_if_null
+from storemetrics.operators.constraints import count_violations
 from storemetrics.plans.activity import with_city
 from storemetrics.plans.catalogue import with_name
 from storemetrics.plans.sales import priced, sold_items
+from storemetrics.quality.rules import FOREIGN_KEYS, UNIQUE_COLUMNS, stored_table_rules
 from storemetrics.sources.shop import Shop
-from storemetrics.sources.tables import BRANDS, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, VIEWS, Table
-
-# Each is a table, its column, and the table whose ids that column holds.
-FOREIGN_KEYS = (
-    (PRODUCTS, "category_id", CATEGORIES),
-    (PRODUCTS, "brand_id", BRANDS),
-    (VIEWS, "customer_id", CUSTOMERS),
-    (VIEWS, "product_id", PRODUCTS),
-    (ORDERS, "customer_id", CUSTOMERS),
-    (ITEMS, "order_id", ORDERS),
-    (ITEMS, "product_id", PRODUCTS),
-)
+from storemetrics.sources.tables import Table
 
 
 def store_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +36,21 @@ def _audit(shop: Shop, child: Table, column: str, parent: Table) -> DataFrame:
     return counts.selectExpr("*", "orphan_rows = 0 AS passed")
 
 
+def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each of the schema's constraints other than its foreign keys.
+
+    There is one row per table, column and rule: "not_null", "length", "positive" or "unique".
+    """
+    shop = Shop(spark, data_dir)
+    counts = (
+        count_violations(shop.read(table), rules, UNIQUE_COLUMNS[table]).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table, rules in stored_table_rules().items()
+    )
+    return reduce(DataFrame.union, counts).withColumn("passed", F.col("bad_rows") == 0)
+
+
 def priced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold item with its order, current price, amount and buyer's city, to trace any revenue figure."""
     shop = Shop(spark, data_dir)

@@ -1,12 +1,47 @@
 """The shop's constraints, stated once for the checks that report them and the loaders that enforce them."""
 
 from storemetrics.operators.constraints import Rule, foreign_key, max_length, not_null, positive
+from storemetrics.sources.tables import BRANDS, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, VIEWS, Table
 
 # The schema's limits on text, in code points.
 NAME_LIMIT = 100
 PHONE_LIMIT = 20
 PRODUCT_NAME_LIMIT = 150
 
+UNIQUE_COLUMNS = {
+    BRANDS: ("id", "name"),
+    CATEGORIES: ("id", "name"),
+    CUSTOMERS: ("id", "email"),
+    PRODUCTS: ("id",),
+    VIEWS: ("id",),
+    ORDERS: ("id",),
+    ITEMS: ("id",),
+}
+
+# Each is a table, its column, and the table whose ids that column holds.
+FOREIGN_KEYS = (
+    (PRODUCTS, "category_id", CATEGORIES),
+    (PRODUCTS, "brand_id", BRANDS),
+    (VIEWS, "customer_id", CUSTOMERS),
+    (VIEWS, "product_id", PRODUCTS),
+    (ORDERS, "customer_id", CUSTOMERS),
+    (ITEMS, "order_id", ORDERS),
+    (ITEMS, "product_id", PRODUCTS),
+)
+
+
+def stored_table_rules() -> dict[Table, list[Rule]]:
+    """What every row of the seven tables must satisfy by itself."""
+    return {
+        BRANDS: [*not_null("id", "name"), *max_length(name=NAME_LIMIT)],
+        CATEGORIES: [*not_null("id", "name"), *max_length(name=NAME_LIMIT)],
+        CUSTOMERS: [*not_null("id"), *customer_rules()],
+        PRODUCTS: [*not_null("id", "name", "price"), *max_length(name=PRODUCT_NAME_LIMIT)],
+        VIEWS: not_null("id", "view_timestamp"),
+        ORDERS: not_null("id", "order_timestamp"),
+        ITEMS: [*not_null("id", "quantity", "price_at_purchase"), positive("quantity")],
+    }
+
 
 def customer_rules() -> list[Rule]:
     return [

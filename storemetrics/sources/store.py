@@ -7,6 +7,7 @@ nothing visible. Nothing is overwritten or removed. A store takes one writer at
 """
 
 import json
+from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -36,8 +37,9 @@ def partitions_of(rows: DataFrame, column: str) -> set[str | None]:
 
 
 def _partition(folder: str) -> str | None:
-    value = folder.split("/")[0].partition("=")[2]
-    return None if value == _NULL_PARTITION else value
+    """The partition that a listed folder lies in. An unpartitioned table has only the null one."""
+    value = folder.rpartition("/")[0].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else value
 
 
 class Store:
@@ -47,12 +49,17 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch.new_folder(spark, "store")
         newest = folders.last_match(spark, f"{self.folder}/_versions/*.json")
-        blank = {"number": 0, "folders": {}, "notes": {}}
+        blank = {"number": 0, "tables": {}, "folders": {}, "notes": {}}
         self._version = json.loads(folders.read_text(spark, newest)) if newest else blank
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that were ever written, by name, as they were last declared."""
+        declared = self._version["tables"].items()
+        return {name: Table(name, ddl, tuple(key), partition) for name, (ddl, key, partition) in declared}
+
     def has(self, table: Table) -> bool:
         """Whether `table` was ever written, with or without rows."""
-        return table.name in self._version["folders"]
+        return table.name in self._version["tables"]
 
     def partitions(self, table: Table) -> set[str | None]:
         """The partitions of `table` that hold rows."""
@@ -117,6 +124,7 @@ class Change:
         if table in self._writes:
             raise ValueError(f"{table.name} is already written by this change")
         self._writes[table] = table.conform(rows)
+        self._version["tables"][table.name] = (table.ddl, table.key, table.partition)
         self._version["folders"].setdefault(table.name, [])
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
@@ -144,12 +152,15 @@ class Change:
             self.append(table, rows)
             return
         rows = scratch.materialize(table.conform(rows))
-        touched = partitions_of(rows, table.partition) if table.partition else None
+        touched = partitions_of(rows, table.partition) if table.partition else {None}
         merged = without_keys_of(self.store.read(table, touched), rows, table.key).unionByName(rows)
-        if touched is None:
-            self.replace(table, merged)
-        else:
-            self.replace_partitions(table, touched, merged)
+        self.replace_partitions(table, touched, merged)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite as one folder each partition, or an unpartitioned table, that appends have split up."""
+        pieces = Counter(_partition(folder) for folder in self.store._folders(table))
+        if scattered := {partition for partition, count in pieces.items() if count > 1}:
+            self.replace_partitions(table, scattered, self.store.read(table, scattered))
 
     def note(self, name: str, value: Any) -> None:
         self._version["notes"][name] = value

@@ -24,12 +24,7 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    name: str,
-    rows: DataFrame,
-    store_dir: str | None,
-    apply: Callable[[Change, DataFrame], None],
-    pace: Pace,
-    output_mode: str = "append",
+    name: str, rows: DataFrame, store_dir: str | None, apply: Callable[[Change, DataFrame], None], pace: Pace
 ) -> Store:
     """Call `apply(change, batch)` for each micro-batch of `rows`, and return the store afterwards.
 
@@ -51,7 +46,6 @@ def run_stream(
 
     query = (
         rows.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/_checkpoints/{name}")
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
         .start()
