@@ -10,55 +10,55 @@ from pyspark.sql import functions as F
 from storemetrics.dashboards.kpis import catalogue_daily_kpis, city_daily_kpis
 
 _METRICS = ("dau", "views", "orders", "revenue")
+_MIN_DAYS = 21
+# Normally distributed noise in four metrics exceeds this squared distance once in a thousand days.
+_PLAUSIBLE = 18.47
 _SCORED = (
     "dimension string, segment string, date date, dau bigint, views bigint, orders bigint,"
     " revenue decimal(38,2), distance double, main_metric string, direction string"
 )
 
 
-def learned_kpi_anomalies(
-    spark: SparkSession, data_dir: str, false_alarm_rate: float = 1e-4, min_days: int = 21
-) -> DataFrame:
+def learned_kpi_anomalies(spark: SparkSession, data_dir: str, significance: float = 1e-4) -> DataFrame:
     """Score every day of every city, category and brand, and mark those that are `unusual`.
 
     `distance` is how far the day's KPIs lie, taken together, from what the segment's trend and weekday
     predict; so normal views with hardly any orders stand out even if neither is extreme. `main_metric`
-    and `direction` tell what moved most. About `false_alarm_rate` of ordinary days are marked. A history
-    shorter than `min_days` isn't scored.
+    and `direction` tell what moved most. A day is marked if normally distributed noise would reach its
+    distance with a chance below `significance`. A history of less than three weeks isn't scored.
     """
     cities = city_daily_kpis(spark, data_dir).selectExpr("'city' AS dimension", "city AS segment", "date", *_METRICS)
     series = cities.unionByName(catalogue_daily_kpis(spark, data_dir).select(*cities.columns))
     # Spark has reduced the facts to one row per day, so the calendar bounds each group.
-    scored = series.groupBy("dimension", "segment").applyInPandas(_scorer(min_days), _SCORED)
+    scored = series.groupBy("dimension", "segment").applyInPandas(_scorer(), _SCORED)
     # The chi-squared tail for four degrees of freedom, one per metric.
     half = F.col("distance") ** 2 / 2
-    return scored.withColumn("unusual", F.coalesce(F.exp(-half) * (1 + half) < false_alarm_rate, F.lit(False)))
+    return scored.withColumn("unusual", F.coalesce(F.exp(-half) * (1 + half) < significance, F.lit(False)))
 
 
-def _scorer(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _scorer() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A closure, so that it travels to executors that don't have this package installed."""
 
     def score(days: pd.DataFrame) -> pd.DataFrame:
         """Fit trend, weekdays and covariance, each time without the days that lay far out before."""
-        if len(days) < min_days:
+        if len(days) < _MIN_DAYS:
             return days.assign(distance=None, main_metric=None, direction=None)
         days = days.sort_values("date")
         figures = days[list(_METRICS)].to_numpy(float).clip(0)
-        # In average orders, revenue is a count like the others, and square roots even out their noise.
-        figures[:, 3] *= figures[:, 2].sum() / (figures[:, 3].sum() or 1)
-        observed = np.sqrt(figures + 3 / 8)
+        # Square roots even out the noise of counts. Revenue, in average orders, has a longer tail.
+        revenue = figures[:, 3] * figures[:, 2].sum() / (figures[:, 3].sum() or 1)
+        observed = np.column_stack([np.sqrt(figures[:, :3] + 3 / 8), np.log1p(revenue)])
         day = np.arange(len(days))
         design = np.column_stack([np.eye(7)[day % 7], day / len(days)])
 
+        # The first fits leave out a fixed share of days; the last ones take back all that are plausible.
         usual = np.ones(len(days), bool)
-        for _ in range(8):
+        for plausible in [0] * 5 + [_PLAUSIBLE] * 3:
             residuals = observed - design @ np.linalg.lstsq(design[usual], observed[usual])[0]
             # Some noise is assumed in any case, or one order in a tiny segment would be a sensation.
-            covariance = np.cov(residuals[usual].T) + 0.1 * np.eye(len(_METRICS))
+            covariance = np.cov(residuals[usual].T, ddof=design.shape[1]) + 0.1 * np.eye(len(_METRICS))
             squared = (residuals * np.linalg.solve(covariance, residuals.T).T).sum(axis=1)
-            usual = squared <= np.quantile(squared, 0.85)
-        # Trimming shrinks the covariance; 3.36 is the median that the squared distances should have.
-        squared /= max(np.median(squared) / 3.36, 1)
+            usual = squared <= max(np.quantile(squared, 0.85), plausible)
 
         main = np.abs(residuals / np.sqrt(np.diag(covariance))).argmax(axis=1)
         return days.assign(

@@ -53,7 +53,9 @@ def _standardized(customers: DataFrame) -> list[Column]:
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs."""
+    """The centres of the best of several k-means runs; with too few points for that, the points."""
+    if len(few := points.take(count + 1)) <= count:
+        return [point.features.toArray().tolist() for point in few]
     learners = (KMeans(k=count, weightCol="weight", maxIter=50, seed=seed + n) for n in range(_RESTARTS))
     models = run_together(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.02
 # Any task copes with this many rows, whatever share of the table they are.
-HARMLESS_ROWS = 20_000
+_HARMLESS_ROWS = 20_000
 
 
 def hot_values(rows: DataFrame, column: str) -> list:
@@ -19,7 +19,7 @@ def hot_values(rows: DataFrame, column: str) -> list:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(column).sample(_SAMPLED_SHARE, seed=0).groupBy(column).count()
     average = counts.agg(F.sum("count") / partitions).scalar()
-    hot = counts.where(F.col("count") > F.greatest(average / 2, F.lit(HARMLESS_ROWS * _SAMPLED_SHARE)))
+    hot = counts.where(F.col("count") > F.greatest(average / 2, F.lit(_HARMLESS_ROWS * _SAMPLED_SHARE)))
     return [row[column] for row in hot.collect()]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemetrics.functions.dates import hour_start, week_start
-from storemetrics.operators.calendar import Days, date_spine, zero_filled
+from storemetrics.operators.calendar import Days, date_spine
 from storemetrics.operators.trailing import trailing_distinct
 from storemetrics.plans.activity import events, with_city
 from storemetrics.plans.catalogue import with_name
@@ -98,22 +98,22 @@ def stream_city_revenue(
 
 
 def _count_users(change: Change, batch: DataFrame) -> None:
-    """Recount the days whose week holds a day of the batch, and add zeros for days that are new."""
+    """Count the days that the table lacks, and recount those whose week holds a day of the batch."""
     new = materialize(batch.distinct())
-    touched = {date.fromisoformat(day) for day in partitions_of(new, "date")}
+    touched = set(map(date.fromisoformat, partitions_of(new, "date")))
     if not touched:
         return
-    known = touched | {date.fromisoformat(day) for day in change.store.partitions(SEEN_USERS)}
-    reach = max(_USER_WINDOWS.values())
-    changed = Days.of(day + timedelta(n) for day in touched for n in range(reach))
-    needed = Days.of(day + timedelta(n) for day in touched for n in range(1 - reach, reach))
+    seen = set(map(date.fromisoformat, change.store.partitions(SEEN_USERS)))
+    history = Days(min(seen | touched), max(seen | touched))
+    counted = Days(min(seen), max(seen)).each() if seen else []
+    week = [timedelta(n) for n in range(max(_USER_WINDOWS.values()))]
+    due = {day + later for day in touched for later in week} | set(history.each()).difference(counted)
+    needed = Days.of(day - earlier for day in due for earlier in week)
 
-    history = date_spine(new.sparkSession, Days(min(known), max(known)))
     # The calendar joins in as anonymous activity, so that the counts run on through quiet days.
-    activity = change.store.read(SEEN_USERS, needed).union(new).unionByName(history, allowMissingColumns=True)
-    recounted = changed.filter(trailing_distinct(activity, "customer_id", _USER_WINDOWS), "date")
-    unchanged = change.store.read(LIVE_USERS).join(changed.filter(history, "date"), "date", "left_anti")
-    change.replace(LIVE_USERS, zero_filled(history, unchanged.union(recounted)))
+    calendar = date_spine(new.sparkSession, history)
+    activity = change.store.read(SEEN_USERS, needed).union(new).unionByName(calendar, allowMissingColumns=True)
+    change.upsert(LIVE_USERS, Days.of(due).filter(trailing_distinct(activity, "customer_id", _USER_WINDOWS), "date"))
     change.append_new(SEEN_USERS, new)
 
 
