@@ -7,7 +7,7 @@ from storemetrics.operators.calendar import Days
 from storemetrics.operators.keys import without_keys_of
 from storemetrics.plans.activity import events
 from storemetrics.plans.deliveries import DELIVERY_DDL, DELIVERY_KEY, delivered_baskets, delivered_views, deliveries
-from storemetrics.plans.kpis import measure_days, shop_kpis
+from storemetrics.plans.kpis import measure_days
 from storemetrics.plans.sales import basket_sales, sold_items
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
@@ -33,7 +33,7 @@ def kpi_table_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     shop, store = Shop(spark, data_dir), Store(spark, store_dir)
     if not store.has(KPI_TABLE):
         with store.change() as change:
-            change.replace(KPI_TABLE, shop_kpis(shop).withColumn("action", F.lit("kept")))
+            change.replace(KPI_TABLE, _measure(shop, FED_FACTS.empty(spark)).withColumn("action", F.lit("kept")))
     feeds = deliveries(read_table(spark, data_dir, VIEW_FEED), read_table(spark, data_dir, BASKET_FEED))
     apply_deliveries(shop, store, feeds)
     return store.read(KPI_TABLE)
@@ -54,9 +54,10 @@ def apply_deliveries(shop: Shop, store: Store, delivered: DataFrame) -> None:
 
 
 def _measure(shop: Shop, fed: DataFrame) -> DataFrame:
+    """The KPIs over the shop's facts and the `fed` ones. In both, only positive quantities count."""
     baskets = delivered_baskets(fed)
-    stored_sales = sold_items(shop.orders, shop.items, shop.products).select("date", "revenue")
+    stored_sales = sold_items(shop.orders, shop.items.where("quantity > 0"), shop.products)
     return measure_days(
         events(shop.views, shop.orders).unionByName(events(delivered_views(fed), baskets)),
-        stored_sales.unionByName(basket_sales(baskets, shop.products).select("date", "revenue")),
+        stored_sales.unionByName(basket_sales(baskets, shop.products), allowMissingColumns=True),
     )

@@ -45,7 +45,7 @@ def forecast_week(series: DataFrame) -> DataFrame:
     return (
         recent.withColumn("share", zero_if_null(share))
         .join(_week_of_all_cities(aged), "metric")
-        .select("date", "city", "metric", (F.col("share") * F.col("total")).alias("forecast"))
+        .select("date", "city", "metric", F.round(F.col("share") * F.col("total"), 4).alias("forecast"))
     )
 
 

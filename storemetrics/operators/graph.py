@@ -9,6 +9,7 @@ from storemetrics.functions.figures import zero_if_null
 from storemetrics.operators.skew import for_skewed_join
 from storemetrics.scratch import materialize
 
+_BROADCAST_NODES = 200_000
 _EDGES_PER_LANE = 100_000
 _STEPS_PER_WRITE = 6
 
@@ -66,16 +67,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     start = 1 + F.col("inflow") * (damping / (1 - damping) * senders / (weight or 1))
     state = degrees.select("node", "lanes", start.alias("visits"))
 
-    # A step's relative change, added up along walks of this mean length, bounds the error that is left.
+    # Changes add up along walks of at most this mean length. If no node changes by more than a share c
+    # of (1 + visits / length), visits are within the share 2c of their limit, and scores within 4c.
     walk_length = math.log(size or 1) / -math.log(damping) + 2 / (1 - damping)
-    links = materialize(_links(degrees, edges)).repartition("node", "lane").persist()
+    change = F.abs(F.col("visits") - F.col("before")) / (1 + F.col("before") / walk_length)
+
+    # Few nodes are broadcast to the links. Many meet them in a shuffle, of which the links' side is kept.
+    few = size <= _BROADCAST_NODES
+    links = materialize(_links(degrees, edges))
+    links = links if few else links.repartition("node", "lane").sortWithinPartitions("node", "lane").persist()
     try:
         while True:
             for _ in range(_STEPS_PER_WRITE):
-                state = _step(state, links, damping)
+                state = _step(F.broadcast(state) if few else state, links, damping)
             state = materialize(state)
-            change, total = state.selectExpr("max(abs(visits / before - 1))", "sum(visits)").first()
-            if not change or change * walk_length < tolerance / 2:
+            unsettled, total = state.agg(F.count_if(change > tolerance / 4), F.sum("visits")).first()
+            if not unsettled:
                 break
     finally:
         links.unpersist()

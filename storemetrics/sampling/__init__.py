@@ -1 +1 @@
-"""Repeatable random draws from the shop's tables, for surveys, experiments and test loads."""
+"""Repeatable random draws from the shop's tables, for panels, experiments and test loads."""

@@ -24,7 +24,8 @@ class Shop:
     """The shop's tables in `folder`, with the facts limited to `days`.
 
     A store starts out from a data folder, its origin, without copying it: a table is the origin's rows
-    plus those loaded since, until a job moves the whole table in with `take_over`.
+    plus those loaded since, until a job moves the whole table in with `take_over`. The origin's facts
+    must stay as they are meanwhile, or ids could clash.
     """
 
     def __init__(self, spark: SparkSession, folder: str | Store, days: Days = ALL_DAYS):

@@ -81,13 +81,15 @@ def stream_city_revenue(
 
     def match(change: Change, batch: DataFrame) -> None:
         shop, rows = Shop(batch.sparkSession, data_dir), materialize(batch)
-        arrived = priced(rows, shop.products).selectExpr("order_id", "1 AS items", "revenue")
-        items = materialize(_summed(change.store.read(WAITING_ITEMS).unionByName(arrived), ["order_id"]))
         new_orders = SEEN_ORDERS.conform(rows.where("date IS NOT NULL"))
-        orders = change.store.read(SEEN_ORDERS).union(new_orders)
-        sales = with_city(items.join(orders, "order_id"), shop.customers)
-        _add_to(change, LIVE_CITY_REVENUE, sales.withColumn("week", week_start("date")))
-        change.replace(WAITING_ITEMS, items.join(orders, "order_id", "left_anti"))
+        new_items = priced(rows, shop.products).selectExpr("order_id", "1 AS items", "revenue")
+        # Ids mostly rise with time, so their range lets Parquet skip nearly all of the earlier orders.
+        nearby = F.col("order_id").between(*rows.agg(F.min("order_id"), F.max("order_id")).first())
+        orders = change.store.read(SEEN_ORDERS).where(nearby).union(new_orders)
+        items = _summed(change.store.read(WAITING_ITEMS).unionByName(new_items), ["order_id"])
+        items = materialize(items.join(orders, "order_id", "left"))
+        _add_to(change, LIVE_CITY_REVENUE, with_city(items, shop.customers).withColumn("week", week_start("date")))
+        change.replace(WAITING_ITEMS, items.where("date IS NULL"))
         change.append(SEEN_ORDERS, new_orders)
 
     orders, items = (stream_table(spark, data_dir, table, pace.max_files) for table in (ORDERS, ITEMS))

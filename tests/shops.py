@@ -92,6 +92,7 @@ def odd_shop_tables(seed: int = 1) -> dict[str, list]:
     order_ids = [n * 2**33 - 5 for n in range(-3, 117)]
     cities = ["Ольм", "Ольм", "Ольм", "ольм", "Ольм ", "", "a/b", "D'Or", "É", "É", "😀", "￮"]
     prices = [Decimal(text) for text in ("0.00", "0.01", "19.99", "19.99", "1250.50", "99999999.99")]
+    quantities = [1, 1, 1, 1, 1, 1, 3, 3, 2**31 - 1, 2**31 - 1, 0, -1]
     clock = [0, 0, 1, 1_800 * 10**6, 3_600 * 10**6 - 1, 9_000 * 10**6, 43_200 * 10**6, 86_400 * 10**6 - 1]
 
     def moment(days):
@@ -122,7 +123,7 @@ def odd_shop_tables(seed: int = 1) -> dict[str, list]:
 
     history, load_days = [0, 1, 2, 4, 11, 12, 25, 25, 26, 32, 32, 32, 39, 46, 46, 54], [53, 54, 55, 57, 60, 61, 68]
     orders = [(n, customer(), moment(history[1:])) for n in order_ids]
-    lines = [(pick([None, 404, *order_ids[:90]]), product(), pick([1, 1, 1, 3, 2**31 - 1])) for _ in range(420)]
+    lines = [(pick([None, 404, *order_ids[:90]]), product(), pick(quantities)) for _ in range(420)]
     for n, original in enumerate([*orders[:6], *orders[:2], orders[-1]], 1):
         orders.append((n, *original[1:]))
         lines += [(n, *line[1:]) for line in reversed(lines) if line[0] == original[0]][n == 6 :]

@@ -51,7 +51,8 @@ def exact_page_rank(nodes, weights):
     return np.linalg.solve(np.eye(len(nodes)) - 0.85 * chances.T, np.full(len(nodes), 0.15 / len(nodes)))
 
 
-def test_page_rank_with_a_hub_in_lanes_a_trap_and_dead_ends(spark, monkeypatch):
+def test_page_rank_beyond_broadcast_size_with_a_hub_a_trap_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_BROADCAST_NODES", 10)
     monkeypatch.setattr(graph, "_EDGES_PER_LANE", 4)
     weights = {(0, n): n for n in range(1, 20)} | {(n, 0): 1 for n in range(5, 15)} | {(1, 2): 1, (2, 1): 1}
     edges = local_rows(spark, [(*edge, w) for edge, w in weights.items()], "source long, target long, weight long")
