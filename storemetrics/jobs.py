@@ -5,6 +5,7 @@ from storemetrics.alerts.city_anomalies import city_kpi_anomalies
 from storemetrics.customers.attribution import order_view_attribution
 from storemetrics.customers.sessions import browsing_sessions
 from storemetrics.customers.value import customer_value
+from storemetrics.dashboards.ad_hoc import shop_sql
 from storemetrics.dashboards.cities import city_revenue, weekly_city_stats
 from storemetrics.dashboards.estimates import (
     approx_active_users,
@@ -105,6 +106,7 @@ JOBS = {
         check_unique_values,
         late_arrivals,
         # dashboards
+        shop_sql,
         city_revenue,
         weekly_city_stats,
         approx_active_users,

@@ -125,6 +125,5 @@ def screen_baskets(shop: Shop, feed: DataFrame) -> Intake:
 
 def _not_loaded(shop: Shop, feed: DataFrame, key: str, timestamp: str, facts: Table) -> DataFrame:
     dated = feed.withColumn("event_date", F.to_date(timestamp))
-    if not shop.store.partitions(facts):
-        return dated.distinct()
-    return dated.distinct().join(shop.store.read(facts, partitions_of(dated, "event_date")), key, "left_anti")
+    days = partitions_of(dated, "event_date") if shop.store.partitions(facts) else ()
+    return dated.dropDuplicates([key]).join(shop.store.read(facts, days), key, "left_anti")

@@ -16,7 +16,8 @@ lines AS (
     FROM fed_baskets LEFT JOIN basket_items USING (basket_key)
 )
 SELECT basket_key, coalesce(item_no, 0) AS item_no,
-       (SELECT coalesce(max(id), 0) FROM shop_orders) + min(line) OVER (PARTITION BY basket_key) AS order_id,
+       (SELECT coalesce(max(id), 0) FROM (SELECT id FROM shop_orders UNION SELECT order_id FROM order_items))
+           + min(line) OVER (PARTITION BY basket_key) AS order_id,
        if(item_no > 0, (SELECT coalesce(max(id), 0) FROM order_items) + line, NULL) AS item_id,
        customer_id, order_timestamp, item.product_id, item.quantity, price AS price_at_purchase
 FROM lines LEFT JOIN products ON id = item.product_id

@@ -111,9 +111,16 @@ class Shop:
         return Days.spanning(times, "time")
 
     def last_id(self, table: Table) -> int:
-        """The highest id given out in `table`. Only the first load has to scan the table for it."""
-        noted = self.store.note(f"last_id.{table.name}")
-        return (self.read(table).agg(F.max("id")).first()[0] or 0) if noted is None else noted
+        """The highest id given out in `table`. Only the first load has to scan the table for it.
+
+        The order ids of orphaned items count as given out, or a new order could inherit their revenue.
+        """
+        if (noted := self.store.note(f"last_id.{table.name}")) is not None:
+            return noted
+        ids = self.read(table).select("id")
+        if table == tables.ORDERS:
+            ids = ids.union(self.items.select("order_id"))
+        return ids.agg(F.max("id")).first()[0] or 0
 
     def owns(self, table: Table) -> bool:
         """Whether the store holds all of `table`, so that the origin's copy is no longer read."""

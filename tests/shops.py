@@ -12,14 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from storemetrics.sources import tables
 
-TABLES = {
-    table.name: table
-    for table in (
-        *(tables.BRANDS, tables.CATEGORIES, tables.CUSTOMERS, tables.PRODUCTS),
-        *(tables.VIEWS, tables.ORDERS, tables.ITEMS),
-        *(tables.VIEW_FEED, tables.BASKET_FEED, tables.CUSTOMER_FEED, tables.PRODUCT_FEED, tables.ALERT_RULES),
-    )
-}
+FEEDS = (tables.VIEW_FEED, tables.BASKET_FEED, tables.CUSTOMER_FEED, tables.PRODUCT_FEED)
+TABLES = {table.name: table for table in (*tables.DIMENSIONS, *tables.FACTS, *FEEDS, tables.ALERT_RULES)}
 
 
 def june(day: int, time: str | None = None) -> date | datetime:
@@ -28,13 +22,14 @@ def june(day: int, time: str | None = None) -> date | datetime:
 
 
 def deliver(folder, **rows_by_table) -> None:
-    """Add one more Parquet file to each of the named tables."""
+    """Add one more Parquet file to each of the named tables; a running stream sees it only when whole."""
     for name, rows in rows_by_table.items():
         schema = to_arrow_schema(TABLES[name].schema)
         path = Path(folder, f"{name}.parquet")
         path.mkdir(exist_ok=True)
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), path / f"{uuid4().hex}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, schema), path / "_incoming")
+        (path / "_incoming").rename(path / f"{uuid4().hex}.parquet")
 
 
 def write_shop(folder, **rows_by_table) -> str:
@@ -132,7 +127,7 @@ def odd_shop_tables(seed: int = 1) -> dict[str, list]:
     emails = [f"{' ' * (n % 2)}{'Uu'[n % 3 > 0]}{n // 3}@example.com" for n in range(len(customer_ids))]
     names = ["Ольм", "Ольм", "Alpha", "alpha", "Alpha ", "New", "", "😀" * 100, "😀" * 101, "x" * 70, None]
     raw_prices = ["-5", "0", "1000.005", "1000.015", "2500.1251", "99999999.9949", "99999999.995", "-1e9"]
-    tables = {
+    shop = {
         "brands": [(-1, "Alpha"), (2**50, "Ольм"), (3, "unused")],
         "categories": [(0, "Ольм"), (7, "alpha"), (8, "")],
         "customers": [
@@ -168,4 +163,4 @@ def odd_shop_tables(seed: int = 1) -> dict[str, list]:
             (7, "a", "DAU", None, Decimal(99), 0, "{value}"),
         ],
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    return {name: rng.sample(rows, len(rows)) for name, rows in shop.items()}

@@ -73,6 +73,12 @@ def test_items_refer_to_their_order_and_a_bad_basket_is_refused_whole(spark, fed
     assert json.loads(record)["items"] == [{"product_id": 1, "quantity": 1}, {"product_id": 404, "quantity": 0}, None]
 
 
+def test_a_new_order_does_not_adopt_orphaned_items(spark, make_shop, store_dir):
+    data_dir = make_shop(order_items=[(1, 5, 3, 1, Decimal(1))], basket_feed=BASKET_FEED[1:2])
+    load_orders(spark, data_dir, store_dir)
+    assert rows(daily_kpis(spark, store_dir, june(17), june(17)), "orders", "revenue") == [(1, 0)]
+
+
 def test_a_refused_batch_loads_once_its_fault_is_mended(spark, fed_shop, store_dir):
     def load(**days):
         log = load_daily_facts(spark, fed_shop, store_dir, **days)

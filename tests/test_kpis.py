@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from storemetrics.dashboards.ad_hoc import shop_sql
 from storemetrics.dashboards.kpi_table import kpi_table_upsert
 from storemetrics.dashboards.kpis import daily_kpis
 from storemetrics.dashboards.refresh import DAILY, DEMAND, dashboard_refresh
@@ -45,6 +46,15 @@ def test_activity_is_a_view_for_sql(spark, small_shop):
     assert rows(spark.sql("SELECT count(*), count(customer_id) FROM all_activity")) == [(10, 8)]
 
 
+def test_plain_sql_sees_the_tables(spark, small_shop):
+    query = """
+        SELECT order_timestamp::date, sum(price * quantity)
+        FROM orders JOIN order_items ON order_id = orders.id JOIN products ON products.id = product_id
+        WHERE order_timestamp::date IN (SELECT activity_date FROM all_activity WHERE customer_id = 1) GROUP BY 1
+    """
+    assert rows(shop_sql(spark, small_shop, query)) == [(june(9), Decimal("4500.50"))]
+
+
 def test_kpi_table_follows_one_feed_after_another(spark, make_shop, store_dir):
     first = make_shop(view_feed=[(1, june(16), 5, 1, june(9, "15:00")), (2, june(16), 5, 1, june(16, "10:00"))])
     second = make_shop(basket_feed=[("b", june(17), 5, june(9, "16:00"), [(1, 1), (1, 0), (404, 1)])])

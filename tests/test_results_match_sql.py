@@ -1,24 +1,29 @@
 """Every job with an exact result gives the same rows as its plain SQL statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from storemetrics.jobs import JOBS
 from tests.support import SQL, assert_matches_sql
 
-every_job = pytest.mark.parametrize("name", sorted(SQL))
+# Havana skips the hour after midnight on one of the odd shop's days.
+TIME_ZONES = {"sample_shop": "UTC", "odd_shop": "America/Havana", "empty_shop": "UTC"}
 
 
-@every_job
-def test_sample_shop(spark, sample_shop, name):
-    assert_matches_sql(JOBS[name](spark, sample_shop), SQL[name], sample_shop)
+@pytest.fixture(scope="module", params=TIME_ZONES)
+def comparisons(spark, request):
+    """All jobs on one shop, run side by side because each alone leaves most cores idle."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", TIME_ZONES[request.param])
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](session, data_dir), SQL[name], data_dir)
 
-@every_job
-def test_odd_shop_in_a_time_zone_that_skips_midnight(spark, odd_shop, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Havana"})
-    assert_matches_sql(JOBS[name](spark, odd_shop), SQL[name], odd_shop)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in SQL}
 
 
-@every_job
-def test_empty_shop(spark, empty_shop, name):
-    assert_matches_sql(JOBS[name](spark, empty_shop), SQL[name], empty_shop)
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

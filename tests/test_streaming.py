@@ -1,6 +1,8 @@
 """Batch sizes, arrival order, stops and restarts don't change what the streams end up with."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,7 +30,9 @@ def in_any_order(table, position, row):
 
 
 def by_load_date(table, position, row):
-    return (str(row[1]) > "2025-04-07") + (str(row[1]) > "2025-04-13" or str(row[1]) == "2025-04-13" and position % 2)
+    """The batch of 2025-04-13 is torn between the second delivery and the third."""
+    load_date = str(row[1])
+    return 1 + position % 2 if load_date == "2025-04-13" else (load_date > "2025-04-07") + (load_date > "2025-04-13")
 
 
 def middle_days_first(table, position, row):
@@ -128,6 +132,22 @@ def test_active_users_count_on_through_a_gap_between_batches(spark, make_shop, s
     assert_matches_sql(stream_active_users(spark, data_dir, store_dir), SQL["stream_active_users"], data_dir)
 
 
+def test_a_paced_stream_keeps_taking_files_until_it_is_stopped(spark, make_shop, store_dir):
+    data_dir = make_shop()
+    with ThreadPoolExecutor() as background:
+        job = background.submit(JOBS["stream_category_views"], spark, data_dir, store_dir, Pace(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(data_dir, product_views=[(9, 1, 1, june(9, "00:30"))])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), SQL["stream_category_views"], data_dir)
+
+
 def test_an_hour_is_emitted_once_the_watermark_passes_it(spark, make_shop, store_dir, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     times = ["10:00", "10:59:59.999999", "12:30"]
