@@ -1,7 +1,5 @@
 """Calendar arithmetic on dates and zone-less timestamps, independent of the session's time zone."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,16 +29,6 @@ def timestamp_at(day: Column, seconds: Column) -> Column:
     return day.cast("timestamp_ntz") + seconds * F.expr("INTERVAL 1 SECOND")
 
 
-def cycle_end(day: Column | str, any_end: date) -> Column:
-    """The last day of the seven-day cycle that holds `day`, given the last day of any cycle."""
-    return F.date_add(day, F.pmod(F.datediff(F.lit(any_end), day), F.lit(7)))
-
-
-def period_label(first: Column | str, last: Column | str) -> Column:
-    """The name of a report period, such as ``2025-06-09_to_2025-06-15``."""
-    return F.concat_ws("_to_", first, last)
-
-
 def dates_from(first: Column, last: Column, step: int = 1) -> Column:
     """Every `step`-th date from `first` to `last`; null, not a countdown, if they are reversed."""
     offsets = F.sequence(F.lit(0), F.datediff(last, first), F.lit(step))

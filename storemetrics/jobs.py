@@ -69,8 +69,9 @@ from storemetrics.sampling.draws import (
     sample_products_per_customer,
     seeded_random_columns,
 )
+from storemetrics.streaming.active_users import stream_active_users
 from storemetrics.streaming.closing_days import stream_alerts, stream_daily_kpis
-from storemetrics.streaming.dashboards import stream_active_users, stream_category_views, stream_city_revenue
+from storemetrics.streaming.dashboards import stream_category_views, stream_city_revenue
 from storemetrics.streaming.facts import stream_load_facts
 from storemetrics.streaming.intraday import stream_hourly_kpis
 from storemetrics.streaming.reports import stream_weekly_reports
@@ -153,9 +154,9 @@ JOBS = {
         product_viewer_conversion,
         product_price_history,
         # streaming
+        stream_active_users,
         stream_daily_kpis,
         stream_alerts,
-        stream_active_users,
         stream_category_views,
         stream_city_revenue,
         stream_load_facts,

@@ -15,16 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemetrics.alerts.checks import raise_alerts
-from storemetrics.functions.dates import cycle_end
 from storemetrics.functions.figures import zero_if_null
 from storemetrics.loading.intake import screen
-from storemetrics.operators.calendar import Days, cycle_ends, parse_date
+from storemetrics.operators.calendar import Days, parse_date
 from storemetrics.plans.activity import events
 from storemetrics.plans.kpis import measure_days, with_empty_days
 from storemetrics.plans.sales import sold_items
-from storemetrics.reports.archive import archive_reports, period_name, read_section
-from storemetrics.reports.sections import build_reports, days_compared, days_reported
-from storemetrics.reports.weekly import CYCLE_START
+from storemetrics.reports.archive import archive_reports, read_section
+from storemetrics.reports.sections import build_reports
+from storemetrics.reports.weeks import CYCLE_START, Weeks
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Store
@@ -107,14 +106,13 @@ def _check(shop: Shop, days: Days) -> DataFrame:
 
 
 def _report(shop: Shop, days: Days, cycle_start: date) -> DataFrame:
-    week_ends = cycle_ends(days, cycle_start)
-    if week_ends:
-        activity, sales = _known_by(shop.during(days_reported(week_ends)), lambda d: cycle_end(d, week_ends.last))
-        earlier, _ = _known_by(shop.during(days_compared(week_ends)), lambda d: cycle_end(d, week_ends.last) + 7)
-        reports = build_reports(week_ends, activity, sales, shop.customers, compared_with=earlier)
+    if weeks := Weeks.closing_in(days, cycle_start):
+        activity, sales = _known_by(shop.during(weeks.days), weeks.end_of)
+        a_week_later, _ = _known_by(shop.during(weeks.with_previous.days), lambda day: weeks.end_of(day) + 7)
+        reports = build_reports(weeks, activity, sales, shop.customers, compared_with=a_week_later)
         with shop.store.change() as change:
-            archive_reports(change, reports, week_ends.each(7))
-    return read_section(shop.store, {period_name(end) for end in week_ends.each(7)} if week_ends else (), "summary")
+            archive_reports(change, weeks, reports)
+    return read_section(shop.store, weeks.periods, "summary")
 
 
 def _advance(shop: Shop, days: Days, checked: DataFrame, summaries: DataFrame) -> None:

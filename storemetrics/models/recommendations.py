@@ -20,6 +20,7 @@ from storemetrics.sources.shop import Shop
 
 # What a customer has seen of a shelf is kept as one 64-bit mask per page of this many products.
 _PAGE = 64
+_SEEN_SLOTS = "bit_or(shiftleft(1L, slot))"
 _PRIOR_RANGE = (1.0, 1e6)
 
 
@@ -43,14 +44,10 @@ def product_recommendations(spark: SparkSession, data_dir: str, places: int = 10
 def recommend(history: DataFrame, places: int) -> DataFrame:
     """(customer_id, place, product_id, score) from distinct (customer_id, product_id, category_id) rows."""
     shelves = materialize(_shelves(history))
-    pages = materialize(
-        history.join(shelves, "product_id")
-        .groupBy("customer_id", "shelf", "page")
-        .agg(F.expr("bit_or(shiftleft(1L, slot)) AS seen"))
-    )
+    shelved = history.join(shelves, "product_id")
     tastes = materialize(
-        pages.groupBy("customer_id", "shelf").agg(
-            F.sum(F.bit_count("seen")).alias("viewed"), F.expr("max(seen) FILTER (WHERE page = 0) AS seen")
+        shelved.groupBy("customer_id", "shelf").agg(
+            F.count("*").alias("viewed"), F.expr(f"{_SEEN_SLOTS} FILTER (WHERE page = 0) AS seen")
         )
     )
     prior = _prior_strength(tastes, shelves)
@@ -58,7 +55,7 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     best = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
     # A customer has a few candidates per category, so one shuffle by customer can serve all that follows.
     return (
-        join_null_safe(_first_unseen(tastes, pages, places), shelves, ["shelf", "page", "slot"])
+        join_null_safe(_first_unseen(tastes, shelved, places), shelves, ["shelf", "page", "slot"])
         .select("customer_id", "product_id", (own_taste + prior * F.col("shop_share")).alias("weight"))
         .repartition("customer_id")
         .groupBy("customer_id", "product_id")
@@ -104,20 +101,29 @@ def _prior_strength(tastes: DataFrame, shelves: DataFrame) -> float:
     return round(min(max((1 - observed) / (observed - by_chance), weakest), strongest), 3)
 
 
-def _first_unseen(tastes: DataFrame, pages: DataFrame, places: int) -> DataFrame:
-    """At least the first `places` unseen slots of each customer's shelves.
+def _later_pages(tastes: DataFrame, shelved: DataFrame, places: int) -> DataFrame:
+    """Further pages for the few customers who have seen most of a shelf's first one.
 
-    They lie on the first page, or on a page that follows one with too few unseen slots.
+    A page is needed if it has an unseen slot and follows one with too few; `places` such pages are enough.
     """
-    shelf = ["customer_id", "shelf"]
-    following = pages.where(_PAGE - F.bit_count("seen") < places).selectExpr(*shelf, "page + 1 AS page")
-    with_room = (
+    shelf, crowded = ["customer_id", "shelf"], _PAGE - F.bit_count("seen") < places
+    exhausted = materialize(tastes.where(crowded).drop("seen"))
+    theirs = shelved.join(exhausted, "customer_id", "left_semi")
+    pages = materialize(theirs.groupBy(*shelf, "page").agg(F.expr(f"{_SEEN_SLOTS} AS seen")))
+    following = pages.where(crowded).selectExpr(*shelf, "page + 1 AS page")
+    needed = (
         join_null_safe(following, pages, [*shelf, "page"], "left")
         .where(zero_if_null(F.bit_count("seen")) < _PAGE)
         .withColumn("n", F.row_number().over(Window.partitionBy(shelf).orderBy("page")))
+        .where(F.col("n") <= places)
     )
-    deeper = join_null_safe(with_room.where(F.col("n") <= places).drop("n"), tastes.drop("seen"), shelf)
-    opened = tastes.withColumn("page", F.lit(0)).unionByName(deeper).withColumn("seen", zero_if_null("seen"))
+    return join_null_safe(needed.drop("n"), exhausted, shelf)
+
+
+def _first_unseen(tastes: DataFrame, shelved: DataFrame, places: int) -> DataFrame:
+    """At least the first `places` unseen slots of each customer's shelves."""
+    opened = tastes.withColumn("page", F.lit(0)).unionByName(_later_pages(tastes, shelved, places))
+    opened = opened.withColumn("seen", zero_if_null("seen"))
     last_slot = F.least(F.bit_count("seen") + places, F.lit(_PAGE)) - 1
     unseen_before = F.expr("slot - bit_count(seen & ~shiftleft(-1L, slot))")
     return opened.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot))).where(

@@ -18,7 +18,7 @@ from storemetrics.operators.keys import join_null_safe
 
 @dataclass(frozen=True)
 class Days:
-    """The days from `first` to `last`, both included and either open, or just the ISO dates in `only`."""
+    """The days from `first` to `last`, both included and either open; with `only`, just those ISO dates."""
 
     first: date | None = None
     last: date | None = None
@@ -26,7 +26,9 @@ class Days:
 
     @classmethod
     def of(cls, days: Iterable[date | str]) -> "Days":
-        return cls(only=frozenset(map(str, days)))
+        """Just these days. Their range is set as well, since a range is what a scan can skip by."""
+        only = frozenset(map(str, days))
+        return cls(date.fromisoformat(min(only)), date.fromisoformat(max(only)), only) if only else cls(only=only)
 
     @classmethod
     def spanning(cls, rows: DataFrame, column: str) -> "Days | None":
@@ -46,21 +48,24 @@ class Days:
 
     def filter(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose date or timestamp `column` falls on one of these days."""
+        if self.only == frozenset():
+            return rows.where("false")
         if self.first:
             rows = rows.where(F.to_date(column) >= self.first)
         if self.last:
             rows = rows.where(F.to_date(column) <= self.last)
-        if self.only is not None:
-            rows = rows.where(F.to_date(column).isin([F.lit(day).cast("date") for day in sorted(self.only)]))
+        if self.only and len(self.only) <= (self.last - self.first).days:
+            listed = ", ".join(f"DATE '{day}'" for day in sorted(self.only))
+            rows = rows.where(f"date({column}) IN ({listed})")
         return rows
 
-    def each(self, step: int = 1) -> list[date]:
-        """Every `step`-th day of a closed range."""
-        return [self.first + timedelta(n) for n in range(0, (self.last - self.first).days + 1, step)]
+    def each(self) -> list[date]:
+        """Every day of a closed range."""
+        return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
-    def exploded(self, step: int = 1) -> Column:
-        """A generator of every `step`-th day of a closed range."""
-        return F.explode(dates_from(F.lit(self.first), F.lit(self.last), step))
+    def exploded(self) -> Column:
+        """A generator of every day of a closed range."""
+        return F.explode(dates_from(F.lit(self.first), F.lit(self.last)))
 
 
 ALL_DAYS = Days()
@@ -74,22 +79,17 @@ def parse_date(text: str | None, fallback: date) -> date:
         return fallback
 
 
-def cycle_ends(days: Days, cycle_start: date) -> Days | None:
-    """The first and last of `days` that close a seven-day cycle counted from `cycle_start`, if any do."""
-    first = days.first + timedelta((cycle_start - days.first - timedelta(1)).days % 7)
-    last = days.last - timedelta((days.last - first).days % 7)
-    return Days(first, last) if first <= last else None
+def date_spine(spark: SparkSession, days: Days) -> DataFrame:
+    """One row, `date`, for every day of a closed range."""
+    return spark.range(1, numPartitions=1).select(days.exploded().alias("date"))
 
 
-def date_spine(spark: SparkSession, days: Days, name: str = "date", step: int = 1) -> DataFrame:
-    """One row for every `step`-th day of a closed range."""
-    return spark.range(1, numPartitions=1).select(days.exploded(step).alias(name))
-
-
-def zero_filled(grid: DataFrame, series: DataFrame) -> DataFrame:
-    """One row per row of `grid`, with the figures that `series` has for it and zeros otherwise."""
-    figures = {name: zero_if_null(name) for name in series.columns if name not in grid.columns}
-    return join_null_safe(grid, series, grid.columns, "left").withColumns(figures)
+def zero_filled(grid: DataFrame, *series: DataFrame) -> DataFrame:
+    """One row per row of `grid`, with the figures that each of `series` has for it and zeros otherwise."""
+    rows = grid
+    for figures in series:
+        rows = join_null_safe(rows, figures, grid.columns, "left")
+    return rows.withColumns({name: zero_if_null(name) for name in rows.columns if name not in grid.columns})
 
 
 def fill_gaps(series: DataFrame, column: str = "date", step: int = 1) -> DataFrame:

@@ -79,7 +79,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     try:
         while True:
             for _ in range(_STEPS_PER_WRITE):
-                state = _step(F.broadcast(state) if few else state, links, damping)
+                state = _step(links.join(F.broadcast(state), "node") if few else _join_by_lane(links, state), damping)
             state = materialize(state)
             unsettled, total = state.agg(F.count_if(change > tolerance / 4), F.sum("visits")).first()
             if not unsettled:
@@ -114,14 +114,14 @@ def _links(degrees: DataFrame, edges: DataFrame) -> DataFrame:
     return moves.union(degrees.selectExpr("node", "0", "node", "NULL"))
 
 
-def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    return (
-        state.selectExpr("node", "lanes", "visits", "explode(sequence(0, lanes - 1)) AS lane")
-        .join(links, ["node", "lane"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.expr("max(lanes) FILTER (WHERE chance IS NULL) AS lanes"),
-            F.expr("max(visits) FILTER (WHERE chance IS NULL) AS before"),
-            (1 + damping * zero_if_null(F.expr("sum(visits * chance)"))).alias("visits"),
-        )
+def _join_by_lane(links: DataFrame, state: DataFrame) -> DataFrame:
+    return links.join(state.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane"), ["node", "lane"])
+
+
+def _step(flows: DataFrame, damping: float) -> DataFrame:
+    """The next state, from the links joined with the state of the node that they leave."""
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        F.expr("max(lanes) FILTER (WHERE chance IS NULL) AS lanes"),
+        F.expr("max(visits) FILTER (WHERE chance IS NULL) AS before"),
+        (1 + damping * zero_if_null(F.expr("sum(visits * chance)"))).alias("visits"),
     )

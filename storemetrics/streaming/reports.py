@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.operators.calendar import Days, cycle_ends
+from storemetrics.operators.calendar import Days
 from storemetrics.plans.activity import events
 from storemetrics.plans.sales import sold_items
-from storemetrics.reports.archive import REPORTS, archive_reports, period_name
-from storemetrics.reports.sections import build_reports, days_compared
-from storemetrics.reports.weekly import CYCLE_START
+from storemetrics.reports.archive import REPORTS, archive_reports
+from storemetrics.reports.sections import build_reports
+from storemetrics.reports.weeks import CYCLE_START, Weeks
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Change, Store, partitions_of
@@ -43,9 +43,9 @@ def stream_weekly_reports(
         new = materialize(batch.groupBy("customer_id", "order_id", "date").agg(*totals))
         change.append(ARRIVED, new)
         if due := _weeks_due(change.store, partitions_of(new, "date"), cycle_start):
-            needed = Days.of(day for end in due for day in days_compared(Days(end, end)).each())
+            needed = due.with_previous.days
             known = change.store.read(ARRIVED, needed).unionByName(needed.filter(new, "date"))
-            archive_reports(change, _reports(Shop(batch.sparkSession, data_dir), known, Days(due[0], due[-1])), due)
+            archive_reports(change, due, _reports(Shop(batch.sparkSession, data_dir), due, known))
 
     views = stream_table(spark, data_dir, VIEWS, pace.max_files).withColumn("order_id", F.lit(None).cast("bigint"))
     orders = stream_table(spark, data_dir, ORDERS, pace.max_files).withColumnRenamed("id", "order_id")
@@ -60,18 +60,19 @@ def stream_weekly_reports(
     )
 
 
-def _weeks_due(store: Store, new_days: set[str], cycle_start: date) -> list[date]:
-    """The last days of the complete weeks that have no report yet, or whose report `new_days` bear on."""
-    days = [date.fromisoformat(day) for day in store.partitions(ARRIVED) | new_days]
-    complete = days and cycle_ends(Days(min(days), max(days) - timedelta(1)), cycle_start)
-    stored = store.partitions(REPORTS)
-    return [
-        end
-        for end in (complete.each(7) if complete else ())
-        if period_name(end) not in stored or any(day in days_compared(Days(end, end)) for day in new_days)
-    ]
+def _weeks_due(store: Store, new_days: set[str], cycle_start: date) -> Weeks:
+    """The complete weeks that have no report yet, or whose report `new_days` bear on."""
+    if not new_days:
+        return Weeks()
+    arrived, reported = Days.of(store.partitions(ARRIVED) | new_days), store.partitions(REPORTS)
+    complete = Weeks.closing_in(Days(arrived.first, arrived.last - timedelta(1)), cycle_start)
 
+    def is_current(week: Weeks) -> bool:
+        return reported.issuperset(week.periods) and new_days.isdisjoint(week.with_previous.days.only)
 
-def _reports(shop: Shop, known: DataFrame, week_ends: Days) -> DataFrame:
-    orders = known.where("order_id IS NOT NULL").selectExpr("order_id AS id", "customer_id", "date AS order_timestamp")
-    return build_reports(week_ends, known, sold_items(orders, shop.items, shop.products), shop.customers)
+    return Weeks(tuple(end for end in complete.ends if not is_current(Weeks((end,)))))
+
+
+def _reports(shop: Shop, weeks: Weeks, known: DataFrame) -> DataFrame:
+    orders = weeks.days.filter(known, "date").selectExpr("order_id AS id", "customer_id", "date AS order_timestamp")
+    return build_reports(weeks, known, sold_items(orders, shop.items, shop.products), shop.customers)

@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import clamp_price, fixed_point, trend_label
-from storemetrics.operators.calendar import Days, cycle_ends, parse_date
+from storemetrics.operators.calendar import Days, parse_date
 from storemetrics.operators.constraints import apply_defaults, count_violations, max_length, not_null
+from storemetrics.reports.weeks import Weeks
 from storemetrics.session import local_rows
 from tests.shops import june
 from tests.support import rows
@@ -50,8 +51,15 @@ def test_parse_date_falls_back(text, day):
 @settings(database=None)
 def test_cycles_from_a_monday_end_on_sundays(first, length):
     days = Days(first, first + timedelta(length))
-    ends = cycle_ends(days, june(9))
-    assert (ends.each(7) if ends else []) == [day for day in days.each() if day.isoweekday() == 7]
+    assert Weeks.closing_in(days, june(9)).ends == tuple(day for day in days.each() if day.isoweekday() == 7)
+
+
+@pytest.mark.parametrize("chosen", [[], [2], [2, 3], [1, 3]], ids=str)
+def test_rows_and_partitions_of_chosen_days(spark, chosen):
+    days = Days.of(map(june, chosen))
+    times = local_rows(spark, [(day, june(day, "23:59:59.999999")) for day in (1, 2, 3)], "day int, at timestamp_ntz")
+    assert rows(days.filter(times, "at"), "day") == [(day,) for day in chosen]
+    assert [day for day in (1, 2, 3) if str(june(day)) in days] == chosen and None not in days
 
 
 def test_a_default_fills_an_omitted_column_but_not_a_null(spark):

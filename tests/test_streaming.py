@@ -13,8 +13,8 @@ from storemetrics.loading.quarantine import QUARANTINE
 from storemetrics.reports.archive import REPORTS, REPORT_LOG
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Store
+from storemetrics.streaming.active_users import stream_active_users
 from storemetrics.streaming.closing_days import set_aside_table, stream_alerts, stream_daily_kpis, waiting_table
-from storemetrics.streaming.dashboards import stream_active_users
 from storemetrics.streaming.facts import stream_load_facts
 from storemetrics.streaming.intraday import stream_hourly_kpis
 from storemetrics.streaming.reports import stream_weekly_reports
