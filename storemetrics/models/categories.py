@@ -2,13 +2,15 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemetrics.sources.shop import Shop
 
-_VOCABULARY = 10_000
+# Every task gets a copy of the model, so its size is fixed, even if stray category ids abound.
+_MOST_CATEGORIES = 500
+_MOST_COEFFICIENTS = 200_000
 _TEST_EVERY = 5
 
 
@@ -42,13 +44,15 @@ def _terms() -> Column:
 
 
 def _predict(training: DataFrame, products: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="category_id", outputCol="label").fit(training)
-    categories = list(indexer.labelsArray[0])
-    if len(categories) < 2:
-        return products.withColumn("predicted", F.lit(categories[0] if categories else None))
+    commonest = training.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
+    ids = [row.category_id for row in commonest.take(_MOST_CATEGORIES)]
+    if len(ids) < 2:
+        return products.withColumn("predicted", F.lit(ids[0] if ids else None))
+    vocabulary = _MOST_COEFFICIENTS // len(ids)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, minDF=2, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, minDF=2, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=categories),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(products)
+    labelled = training.withColumn("label", F.array_position(F.lit(ids), F.col("category_id")) - 1)
+    predictions = Pipeline(stages=stages).fit(labelled.where("label >= 0")).transform(products)
+    return predictions.withColumn("predicted", F.lit(ids)[F.col("prediction").cast("int")])

@@ -1,5 +1,7 @@
 """Each customer's chance of ordering soon, by logistic regression on how often and how lately they came."""
 
+import math
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,41 +15,50 @@ from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
 _HABITS = ("order_days", "active_days", "recent_days", "days_away")
-# Counts over the whole past are scaled to this many days, so that a longer past doesn't inflate them.
+_RECENT_DAYS = 28
 _STANDARD_DAYS = 56
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
-    """Score the customers known at a cutoff `horizon_days` before the last day, beside what they then did.
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, horizon_days: int = 14, cutoff: date | None = None
+) -> DataFrame:
+    """The chance that each customer known at `cutoff` orders in the next `horizon_days`, and if they did.
 
-    The model learns from a second cutoff, one horizon earlier, whose outcomes were known at the first.
-    So nothing after the cutoff reaches the scores, and `ordered` is a fair test of them.
+    The model learns from an earlier cutoff whose outcomes were known at this one, so nothing later reaches
+    the scores. By default the cutoff lies one horizon before the last day, which makes `ordered` a fair
+    test; give the last day itself to look ahead.
     """
     shop = Shop(spark, data_dir)
     history = shop.span() or Days(date.today(), date.today())
-    cutoff = history.last - timedelta(horizon_days)
-    rehearsal = cutoff - timedelta(horizon_days)
-    snapshots = materialize(_snapshots(events(shop.views, shop.orders), [rehearsal, cutoff], horizon_days))
+    cutoff = cutoff or history.last - timedelta(horizon_days)
+    # A short past is halved, and the odds learned over that shorter time are stretched to the horizon.
+    rehearsal_days = min(horizon_days, max((cutoff - history.first).days + 1, 0) // 2 or horizon_days)
+    rehearsal = cutoff - timedelta(rehearsal_days)
+
+    horizons = {rehearsal: rehearsal_days, cutoff: horizon_days}
+    snapshots = materialize(_snapshots(events(shop.views, shop.orders), horizons))
     weights, intercept = _fit(snapshots.where(F.col("cutoff") == rehearsal), _features(history.first, rehearsal))
-    log_odds = sum((w * feature for w, feature in zip(weights, _features(history.first, cutoff))), F.lit(intercept))
+    terms = (weight * feature for weight, feature in zip(weights, _features(history.first, cutoff)))
+    log_odds = sum(terms, intercept + math.log(horizon_days / rehearsal_days))
     return snapshots.where(F.col("cutoff") == cutoff).select(
         "customer_id", "past_orders", "ordered", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )
 
 
-def _snapshots(activity: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
-    """Per cutoff and customer known by then: their habits so far, and whether they ordered right after."""
+def _snapshots(activity: DataFrame, horizons: Mapping[date, int]) -> DataFrame:
+    """Per cutoff and customer known by then: their habits so far, and if they ordered within its horizon."""
     age, bought = F.datediff("cutoff", "date"), F.col("orders") > 0
+    cutoffs = F.map_from_arrays(F.lit(list(horizons)), F.lit(list(horizons.values())))
     return (
         customer_days(activity.where("customer_id IS NOT NULL"))
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(age >= -horizon_days)
+        .select("*", F.explode(cutoffs).alias("cutoff", "horizon"))
+        .where(age >= -F.col("horizon"))
         .groupBy("cutoff", "customer_id")
         .agg(
             F.sum(F.when(age >= 0, F.col("orders"))).alias("past_orders"),
             F.count_if((age >= 0) & bought).alias("order_days"),
             F.count_if(age >= 0).alias("active_days"),
-            F.count_if(age.between(0, 2 * horizon_days - 1)).alias("recent_days"),
+            F.count_if(age.between(0, _RECENT_DAYS - 1)).alias("recent_days"),
             F.min(F.when(age >= 0, age)).alias("days_away"),
             F.bool_or((age < 0) & bought).alias("ordered"),
         )
@@ -56,9 +67,10 @@ def _snapshots(activity: DataFrame, cutoffs: list[date], horizon_days: int) -> D
 
 
 def _features(first_day: date, cutoff: date) -> list[Column]:
-    scale = _STANDARD_DAYS / max((cutoff - first_day).days + 1, 1)
-    counts = F.col("order_days") * scale, F.col("active_days") * scale, F.col("recent_days"), F.col("days_away")
-    return [F.log1p(count) for count in counts]
+    """Counts are scaled to a standard length of time, so that a longer past doesn't inflate them."""
+    past = max((cutoff - first_day).days + 1, 1)
+    scales = _STANDARD_DAYS / past, _STANDARD_DAYS / past, max(_RECENT_DAYS / past, 1), 1
+    return [F.log1p(F.col(habit) * scale) for habit, scale in zip(_HABITS, scales)]
 
 
 def _fit(examples: DataFrame, features: list[Column]) -> tuple[list[float], float]:

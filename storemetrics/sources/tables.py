@@ -122,7 +122,8 @@ def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, max_files: int | None = None) -> DataFrame:
     """Read a table's files as they arrive, at most `max_files` of them per micro-batch."""
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark would pass over a file that arrives with a modification time over a week old.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "3650d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(data_dir, table)

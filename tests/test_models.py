@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from storemetrics.jobs import JOBS
+from storemetrics.models import recommendations
 from storemetrics.models.anomalies import learned_kpi_anomalies
 from storemetrics.models.categories import product_category_prediction
 from storemetrics.models.forecast import forecast_week, kpi_forecast, kpi_outlook
@@ -78,14 +79,15 @@ def area_under_roc(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
 
 
-def test_propensity_ranks_better_than_past_orders_and_is_calibrated(spark, sample_shop):
-    scored = purchase_propensity(spark, sample_shop).toPandas()
+@pytest.mark.parametrize(("cutoff", "leeway"), [(None, 1.33), (june(20), 2)], ids=["long past", "short past"])
+def test_propensity_ranks_better_than_past_orders_and_is_calibrated(spark, sample_shop, cutoff, leeway):
+    scored = purchase_propensity(spark, sample_shop, cutoff=cutoff).toPandas()
     assert area_under_roc(scored.probability, scored.ordered) > area_under_roc(scored.past_orders, scored.ordered)
-    assert 0.75 < scored.probability.mean() / scored.ordered.mean() < 1.33
+    assert 1 / leeway < scored.probability.mean() / scored.ordered.mean() < leeway
 
 
 def test_propensity_without_a_past_to_learn_from_is_even(spark, small_shop):
-    assert rows(purchase_propensity(spark, small_shop, horizon_days=7)) == [(n, 0, True, 0.5) for n in (1, 2, 3)]
+    assert rows(purchase_propensity(spark, small_shop, cutoff=june(2))) == [(1, 0, True, 0.5)]
 
 
 def test_recommendations_beat_the_most_popular_products(spark, sample_shop):
@@ -121,6 +123,28 @@ def test_recommendations_reach_past_everything_a_crawler_has_seen(spark):
     assert Counter(who for who, what in set(found) if what in unseen[who]) == {2: 3, 3: 10} and len(found) == 13
 
 
+def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
+    prior, rng = 3.0, np.random.default_rng(0)
+    monkeypatch.setattr(recommendations, "_prior_strength", lambda *tables: prior)
+    category = {what: what % 4 or None for what in range(400)}
+    seen = {who: set(rng.choice(400, size, replace=False).tolist()) for who, size in enumerate([1, 3, 40, 370] * 6)}
+    viewers = Counter(what for products in seen.values() for what in products)
+    in_category = Counter(category[what] for what in viewers.elements())
+
+    def best(products):
+        taste = Counter(category[what] for what in products if category[what])
+
+        def weight(what):
+            own = taste[category[what]] * (viewers[what] / in_category[category[what]])
+            return own + prior * (viewers[what] / viewers.total())
+
+        return sorted(viewers.keys() - products, key=lambda what: (-weight(what), what))[:10]
+
+    history = [(who, what, category[what]) for who in seen for what in seen[who]]
+    lists = recommend(local_rows(spark, history, "customer_id long, product_id long, category_id long"), 10)
+    assert rows(lists.drop("score")) == [(who, *entry) for who in seen for entry in enumerate(best(seen[who]), 1)]
+
+
 def test_segments_are_tighter_than_quadrants(spark, sample_shop):
     customers = customer_segments(spark, sample_shop).toPandas()
     points = np.log1p(customers[["views", "orders", "active_days"]])

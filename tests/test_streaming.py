@@ -1,8 +1,11 @@
 """Batch sizes, arrival order, stops and restarts don't change what the streams end up with."""
 
+import os
+import shutil
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +18,7 @@ from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Store
 from storemetrics.streaming.active_users import stream_active_users
 from storemetrics.streaming.closing_days import set_aside_table, stream_alerts, stream_daily_kpis, waiting_table
+from storemetrics.streaming.dashboards import stream_category_views
 from storemetrics.streaming.facts import stream_load_facts
 from storemetrics.streaming.intraday import stream_hourly_kpis
 from storemetrics.streaming.reports import stream_weekly_reports
@@ -132,10 +136,18 @@ def test_active_users_count_on_through_a_gap_between_batches(spark, make_shop, s
     assert_matches_sql(stream_active_users(spark, data_dir, store_dir), SQL["stream_active_users"], data_dir)
 
 
+def test_a_file_copied_in_with_an_old_date_still_counts(spark, make_shop, store_dir):
+    data_dir, month_ago = make_shop(), time.time() - 30 * 86400
+    stream_category_views(spark, data_dir, store_dir)
+    (first,) = Path(data_dir, "product_views.parquet").iterdir()
+    os.utime(shutil.copy(first, first.with_stem("restored")), (month_ago, month_ago))
+    assert_matches_sql(stream_category_views(spark, data_dir, store_dir), SQL["stream_category_views"], data_dir)
+
+
 def test_a_paced_stream_keeps_taking_files_until_it_is_stopped(spark, make_shop, store_dir):
     data_dir = make_shop()
     with ThreadPoolExecutor() as background:
-        job = background.submit(JOBS["stream_category_views"], spark, data_dir, store_dir, Pace(every="1 second"))
+        job = background.submit(stream_category_views, spark, data_dir, store_dir, Pace(every="1 second"))
         while not (spark.streams.active or job.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
