@@ -1,7 +1,8 @@
 """Exact counts of the items that share baskets, without ever expanding a large basket in one place.
 
-Three things keep the work in check, and none of them drops a basket:
+Four things keep the work in check, and none of them drops a basket:
 
+* Equal baskets are handled once, with their number of copies.
 * An item, or a set, that is itself too rare is never combined any further.
 * A wide basket is dealt into lanes, and each two lanes form a tile of bounded size for any task to count.
 * The few widest baskets aren't expanded at all. Each item carries one bit per such basket, and a set
@@ -19,12 +20,12 @@ from storemetrics.scratch import materialize
 from storemetrics.session import local_rows
 
 _ITEMS_PER_LANE = 64
-# Companions found through bits alone are worked out per combination of bits, so there are few of them.
-_MOST_BITS = 8
+_MOST_UNEXPANDED = 8
+_MOST_BITS = 62
 
 
 class _Baskets(NamedTuple):
-    members: DataFrame  # basket, lanes, item, bits: the frequent items of the baskets to expand
+    members: DataFrame  # basket, copies, lanes, item, bits: the frequent items of the baskets to expand
     items: DataFrame  # item, baskets, bits: the frequent items
     has_bits: bool
 
@@ -55,17 +56,18 @@ def top_companions(members: DataFrame, min_baskets: int, places: int) -> DataFra
     `members` are distinct (basket, item) rows. The columns are item, place, companion, baskets (shared),
     item_baskets and companion_baskets.
     """
-    prepared = _prepare(members, min_baskets, _MOST_BITS)
-    pairs = _count(_combine(prepared.members), "low", "high").selectExpr(
-        "stack(2, low, high, high, low) AS (item, companion)", "baskets"
+    prepared, enough = _prepare(members, min_baskets, _MOST_BITS), F.col("baskets") >= min_baskets
+    pairs = (
+        _count(_combine(prepared.members), "low", "high")
+        .where(enough)
+        .selectExpr("stack(2, low, high, high, low) AS (item, companion)", "baskets")
     )
     if prepared.has_bits:
-        both = pairs.unionByName(_companions_by_bits(prepared.items, places)).where(F.col("baskets") >= min_baskets)
+        both = pairs.unionByName(_companions_by_bits(prepared.items, places).where(enough))
         pairs = both.groupBy("item", "companion").agg(F.max("baskets").alias("baskets"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("baskets"), "companion"))
     return (
-        pairs.where(F.col("baskets") >= min_baskets)
-        .withColumn("place", place)
+        pairs.withColumn("place", place)
         .where(F.col("place") <= places)
         .join(prepared.items.selectExpr("item", "baskets AS item_baskets"), "item")
         .join(prepared.items.selectExpr("item AS companion", "baskets AS companion_baskets"), "companion")
@@ -73,44 +75,65 @@ def top_companions(members: DataFrame, min_baskets: int, places: int) -> DataFra
 
 
 def _prepare(members: DataFrame, min_baskets: int, most_bits: int) -> _Baskets:
-    wide = materialize(members.groupBy("basket").count().where(F.col("count") > _ITEMS_PER_LANE))
-    widest = [row.basket for row in wide.orderBy(F.desc("count"), "basket").take(most_bits)]
-    bit = sum((F.when(F.col("basket") == basket, 1 << n).otherwise(0) for n, basket in enumerate(widest)), F.lit(0))
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("bits"))
+    baskets = materialize(_distinct_baskets(members))
+    masks = _bits_for_widest(baskets, most_bits)
+    bits = F.coalesce(*(F.when(F.col("basket") == basket, mask) for basket, mask in masks.items()), F.lit(0))
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bits.cast("bigint")).alias("bits"))
     items = materialize(items.where(F.col("baskets") >= min_baskets))
-    lanes = F.coalesce(F.ceil(F.col("count") / _ITEMS_PER_LANE), F.lit(1)).cast("int")
-    expanded = members.where(bit == 0).join(items, "item").join(wide, "basket", "left")
-    return _Baskets(expanded.select("basket", lanes.alias("lanes"), "item", "bits"), items, bool(widest))
+    expanded = members.where(bits == 0).join(baskets, "basket").join(items, "item")
+    return _Baskets(expanded.select("basket", "copies", "lanes", "item", "bits"), items, bool(masks))
+
+
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """One basket for all with the same two or more items, which a 128-bit hash of the set tells."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("upper", "lower"))
+    return (
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"), *hashes)
+        .where("size > 1")
+        .groupBy("size", "upper", "lower")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        .select("basket", "copies", "size", F.ceil(F.col("size") / _ITEMS_PER_LANE).cast("int").alias("lanes"))
+    )
+
+
+def _bits_for_widest(baskets: DataFrame, most_bits: int) -> dict[int, int]:
+    """A mask for each of the widest baskets, with one bit per copy, as far as the bits go."""
+    masks, used = {}, 0
+    for widest in baskets.where("lanes > 1").orderBy(F.desc("size"), "basket").take(_MOST_UNEXPANDED):
+        if used + widest.copies <= most_bits:
+            masks[widest.basket] = (2**widest.copies - 1) << used
+            used += widest.copies
+    return masks
 
 
 def _combine(members: DataFrame, stem: Sequence[str] = ()) -> DataFrame:
-    """(basket, lanes, *stem, low, high, bits) for two items of a basket and stem, made tile by tile."""
+    """Two items, `low` and `high`, of a basket and stem with the bits they share, made tile by tile."""
+    group = ["basket", "copies", "lanes", *stem]
     placed = members.selectExpr("*", "pmod(hash(item), lanes) AS lane", "explode(sequence(0, lanes - 1)) AS other")
-    placed = placed.withColumns({"row": F.least("lane", "other"), "column": F.greatest("lane", "other")})
-    tile = ["basket", "lanes", *stem, "row", "column"]
     # Rows may arrive partitioned by basket, which would satisfy the grouping but keep its tiles together.
-    tiles = placed.repartition(*tile).groupBy(tile).agg(
-        F.expr("collect_list(struct(item, bits)) FILTER (WHERE lane <= other) AS across"),
-        F.expr("collect_list(struct(item, bits)) FILTER (WHERE lane >= other) AS down"),
+    tiles = (
+        placed.withColumns({"row": F.least("lane", "other"), "column": F.greatest("lane", "other")})
+        .repartition(*group, "row", "column")
+        .groupBy(*group, "row", "column")
+        .agg(
+            F.expr("collect_list(struct(item, bits)) FILTER (WHERE lane <= other) AS across"),
+            F.expr("collect_list(struct(item, bits)) FILTER (WHERE lane >= other) AS down"),
+        )
     )
     return (
         tiles.withColumn("a", F.explode("across"))
         .withColumn("b", F.explode("down"))
         .where((F.col("row") != F.col("column")) | (F.col("a.item") < F.col("b.item")))
         .selectExpr(
-            "basket",
-            "lanes",
-            *stem,
-            "least(a.item, b.item) AS low",
-            "greatest(a.item, b.item) AS high",
-            "a.bits & b.bits AS bits",
+            *group, "least(a.item, b.item) AS low", "greatest(a.item, b.item) AS high", "a.bits & b.bits AS bits"
         )
     )
 
 
 def _count(occurrences: DataFrame, *items: str) -> DataFrame:
-    counted = occurrences.groupBy(*items, "bits").count()
-    return counted.select(*items, (F.col("count") + F.bit_count("bits")).alias("baskets"))
+    counted = occurrences.groupBy(*items, "bits").agg(F.sum("copies").alias("expanded"))
+    return counted.select(*items, (F.col("expanded") + F.bit_count("bits")).alias("baskets"))
 
 
 def _companions_by_bits(items: DataFrame, places: int) -> DataFrame:
@@ -118,7 +141,7 @@ def _companions_by_bits(items: DataFrame, places: int) -> DataFrame:
 
     Any other companion that it meets only there ranks below all of these. Items with the same bits are
     interchangeable here, so the lowest ids of each combination stand for all: at most
-    ``2 ** _MOST_BITS * (places + 1)`` rows are collected and broadcast.
+    ``2 ** _MOST_UNEXPANDED * (places + 1)`` rows are collected and broadcast.
     """
     spare = places + 1  # one of the best may be the item itself
     order = F.row_number().over(Window.partitionBy("bits").orderBy("item"))
@@ -127,5 +150,5 @@ def _companions_by_bits(items: DataFrame, places: int) -> DataFrame:
     for bits in {leader.bits for leader in leaders}:
         ranking = sorted((-(bits & leader.bits).bit_count(), leader.item) for leader in leaders)
         best += [(bits, companion, -shared) for shared, companion in ranking[:spare]]
-    table = local_rows(items.sparkSession, best, "bits int, companion bigint, baskets bigint")
+    table = local_rows(items.sparkSession, best, "bits bigint, companion bigint, baskets bigint")
     return items.select("item", "bits").join(F.broadcast(table), "bits").where("item != companion").drop("bits")

@@ -79,7 +79,8 @@ def baskets(monkeypatch):
     monkeypatch.setattr(cooccurrence, "_ITEMS_PER_LANE", 4)
     rng = random.Random(0)
     small = [rng.sample(range(-3, 12), size) for size in [1, 2, 3, 4] * 8 + [5, 6, 7, 9, 11] * 3]
-    return [*small, range(-3, 40), range(-3, 40), range(20, 45), range(0, 50, 3), range(1, 50, 3)]
+    repeated = [range(-3, 40)] * 2 + [range(25, 38)] * 40 + [range(10, 22)] * 70 + [[1, 60]] * 3
+    return [*small, *repeated, range(20, 45), range(0, 50, 3), range(1, 50, 3)]
 
 
 def members_of(spark, baskets):
