@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
@@ -25,10 +26,13 @@ _READERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that `arguments`, by default the process's own, name, and print or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output, rows = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
     if "pace" in inspect.signature(job).parameters:
         options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("storemetrics").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)
@@ -37,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="storemetrics", description="Analytics jobs for an online shop.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

@@ -10,6 +10,7 @@ def week_start(moment: Column | str) -> Column:
 
 
 def month_start(moment: Column | str) -> Column:
+    """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")
 
 

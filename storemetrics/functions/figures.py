@@ -11,6 +11,7 @@ HIGHEST_PRICE = 150_000
 
 
 def zero_if_null(value: Column | str) -> Column:
+    """`value`, with null as a zero of the same type."""
     return F.coalesce(value, F.lit(0))
 
 

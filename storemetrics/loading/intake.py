@@ -64,6 +64,7 @@ class Intake:
 
 
 def screen(shop: Shop, view_feed: DataFrame, basket_feed: DataFrame) -> Intake:
+    """Screen both feeds side by side."""
     views, baskets = run_together(
         shop.spark, partial(screen_views, shop, view_feed), partial(screen_baskets, shop, basket_feed)
     )

@@ -24,6 +24,7 @@ class Rule:
 
 
 def not_null(*columns: str) -> list[Rule]:
+    """Each of `columns` has a value. Empty text is one."""
     return [Rule(column, "not_null", F.col(column).isNull()) for column in columns]
 
 
@@ -35,11 +36,13 @@ def max_length(**limits: int) -> list[Rule]:
 
 
 def fits_type(column: str, data_type: str) -> Rule:
+    """The number, rounded to the decimals of `data_type`, is within that type's range."""
     value = F.col(column)
     return Rule(column, "overflow", value.isNotNull() & value.try_cast(data_type).isNull(), value)
 
 
 def positive(column: str) -> Rule:
+    """The number is above 0."""
     return Rule(column, "positive", F.col(column) <= 0, F.col(column))
 
 

@@ -20,6 +20,8 @@ from storemetrics.session import local_rows
 
 
 class Numbered(NamedTuple):
+    """Rows with their new numbers, and the last number given out."""
+
     rows: DataFrame
     last: int
 

@@ -20,8 +20,10 @@ def deliveries(view_feed: DataFrame, basket_feed: DataFrame) -> DataFrame:
 
 
 def delivered_views(delivered: DataFrame) -> DataFrame:
+    """The view feed's rows among `deliveries`."""
     return delivered.where("view_key IS NOT NULL").select(*VIEW_FEED.columns)
 
 
 def delivered_baskets(delivered: DataFrame) -> DataFrame:
+    """The basket feed's rows among `deliveries`."""
     return delivered.where("basket_key IS NOT NULL").select(*BASKET_FEED.columns)

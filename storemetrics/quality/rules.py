@@ -44,6 +44,7 @@ def stored_table_rules() -> dict[Table, list[Rule]]:
 
 
 def customer_rules() -> list[Rule]:
+    """For an account, stored or supplied."""
     return [
         *not_null("full_name", "email", "phone", "city"),
         *max_length(full_name=NAME_LIMIT, email=NAME_LIMIT, phone=PHONE_LIMIT, city=NAME_LIMIT),
@@ -51,6 +52,7 @@ def customer_rules() -> list[Rule]:
 
 
 def product_rules() -> list[Rule]:
+    """For a line of the product feed."""
     return [
         *not_null("brand_name", "category_name", "model_word", "raw_price"),
         *max_length(brand_name=NAME_LIMIT, category_name=NAME_LIMIT),
@@ -58,10 +60,12 @@ def product_rules() -> list[Rule]:
 
 
 def view_rules() -> list[Rule]:
+    """For a supplied view whose customer and product were looked up by `with_parent`."""
     return [*not_null("view_timestamp"), foreign_key("customer_id"), foreign_key("product_id")]
 
 
 def basket_rules() -> list[Rule]:
+    """For a supplied basket whose customer was looked up by `with_parent`."""
     return [*not_null("order_timestamp"), foreign_key("customer_id")]
 
 

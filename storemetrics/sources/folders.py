@@ -17,6 +17,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is a folder."""
     file_system, location = _locate(spark, path)
     return file_system.isDirectory(location)
 
@@ -35,6 +36,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -42,22 +42,23 @@ class Shop:
         *needed: Table,
         start_empty: Iterable[Table] = (),
     ) -> "Shop":
-        """Open a store to load into.
+        """Open a store to load into, once the `needed` tables of its origin prove to have the right columns.
 
-        A new one starts out from `data_dir`, once the `needed` tables there prove to have the declared
-        columns, except for the tables that are to `start_empty`.
+        A new store takes `data_dir` as its origin, except for the tables that are to `start_empty`.
         """
-        store = Store(spark, store_dir)
-        if store.note("origin") is None:
-            outside = (table for table in needed if not cls(spark, store).owns(table))
-            run_together(spark, *(partial(tables.read_verified, spark, data_dir, table) for table in outside))
-            with store.change() as change:
+        shop = cls(spark, Store(spark, store_dir))
+        origin = shop.store.note("origin")
+        outside = (table for table in needed if not shop.owns(table))
+        run_together(spark, *(partial(tables.read_verified, spark, origin or data_dir, table) for table in outside))
+        if origin is None:
+            with shop.store.change() as change:
                 change.note("origin", folders.absolute(spark, str(data_dir)))
                 for table in start_empty:
                     change.note(f"owned.{table.name}", True)
-        return cls(spark, store)
+        return shop
 
     def during(self, days: Days) -> "Shop":
+        """The same shop with its facts limited to `days` instead."""
         return Shop(self.spark, self.store, days)
 
     @property

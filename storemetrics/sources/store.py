@@ -7,6 +7,7 @@ nothing visible. Nothing is overwritten or removed. A store takes one writer at
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from storemetrics.session import run_together
 from storemetrics.sources import folders
 from storemetrics.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -71,6 +74,7 @@ class Store:
         return default if value is None else value
 
     def path(self, table: Table) -> str:
+        """The folder under which all writes of `table` lie."""
         return f"{self.folder}/{table.name}"
 
     def read(self, table: Table, partitions: Container[str | None] | None = None) -> DataFrame:
@@ -102,6 +106,7 @@ class Store:
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.folder} changed while this job was running") from taken
         self._version = version
+        logger.info("Published version %d of %s", version["number"], self.folder)
 
     def _folders(self, table: Table) -> list[str]:
         return self._version["folders"].get(table.name, [])
@@ -121,6 +126,7 @@ class Change:
         self._writes: dict[Table, DataFrame] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to what the table holds."""
         if table in self._writes:
             raise ValueError(f"{table.name} is already written by this change")
         self._writes[table] = table.conform(rows)
@@ -133,6 +139,7 @@ class Change:
         self.append(table, without_keys_of(rows, self.store.read(table, touched), table.key))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
         self._version["folders"][table.name] = []
         self.append(table, rows)
 
@@ -163,6 +170,7 @@ class Change:
             self.replace_partitions(table, scattered, self.store.read(table, scattered))
 
     def note(self, name: str, value: Any) -> None:
+        """Publish a small JSON value, such as a cursor, together with the tables."""
         self._version["notes"][name] = value
 
     def run(self) -> dict:
