@@ -15,6 +15,7 @@ from storemetrics.operators.sampling import assign_weighted, sample_exactly, sam
 from storemetrics.plans.activity import customer_days, events
 from storemetrics.sources.shop import Shop
 
+# The default seed, and the default groups with their relative sizes.
 SEED = 42
 GROUP_WEIGHTS = {"a": 35, "b": 25, "c": 16, "d": 14, "e": 10}
 
