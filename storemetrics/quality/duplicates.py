@@ -23,8 +23,10 @@ def replayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     suspects = materialize(repeats(shop.orders.select("id", *moment), moment, "id").drop("lowest"))
     digest = F.sha2(F.format_string("%s*%s", "product_id", "quantity"), 256)
     sums = [F.sum(F.conv(F.substring("digest", at, 15), 16, 10).cast("decimal(19)")) for at in (1, 16)]
+    # Grouping by order straight after this join would keep Spark from splitting a huge order in it.
+    their_items = shop.items.join(suspects.selectExpr("id AS order_id"), "order_id").hint("rebalance")
     contents = (
-        priced(shop.items.join(suspects.selectExpr("id AS order_id"), "order_id"), shop.products, "left")
+        priced(their_items, shop.products, "left")
         .withColumn("digest", digest)
         .groupBy(F.col("order_id").alias("id"))
         .agg(F.array(*sums).alias("content"), F.count("*").alias("items"), money_sum("revenue").alias("revenue"))
