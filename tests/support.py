@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 import storemetrics
+from storemetrics.jobs import JOBS
 from storemetrics.sources import folders
 from tests.shops import TABLES
 
-SQL = {path.stem: path.read_text(encoding="utf-8") for path in Path(storemetrics.__file__).parent.glob("*/sql/*.sql")}
+_SQL_FILES = Path(storemetrics.__file__).parent.glob("*/sql/*.sql")
+SQL = {path.stem: path.read_text(encoding="utf-8") for path in _SQL_FILES if path.stem in JOBS}
 
 
 class Stopped(Exception):
