@@ -33,6 +33,8 @@ _BUCKET_BITS = 16
 _STRAY_SHARE = 0.1
 # How often a declaration is taken to be right until the rows show otherwise.
 _DECLARATION_TRUST = 0.9
+# A language this much less likely than a text's best is ruled out, so most of a row's stored votes are plain zeros.
+_RULED_OUT = 1e-12
 _EVIDENCE = ("text", "declared", "host")
 
 
@@ -164,6 +166,7 @@ def _text_beliefs(evidence: DataFrame, model: TextModel) -> DataFrame:
         # Each letter is in three trigrams, which would count its evidence three times.
         scores = np.column_stack([*sums, np.zeros(len(chunk))]) / 3
         likelihoods = np.exp(scores - scores.max(axis=1, keepdims=True))
+        likelihoods[likelihoods < _RULED_OUT] = 0
         has_letters = np.bincount(owners, minlength=len(chunk))[:, None] > 0
         return [list(has_letters * likelihoods / likelihoods.sum(axis=1, keepdims=True))]
 
