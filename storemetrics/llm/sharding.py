@@ -41,10 +41,11 @@ def shuffle_into_shards(
     spark = rows.sparkSession
     packed = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
     if key:
-        identity = F.xxhash64(*(F.col("row")[name] for name in key))
-        partitions = min(rows.count() // rows_per_task + 1, most_tasks)
-        packed = packed.repartition(partitions, identity).sortWithinPartitions(*(F.col("row")[name] for name in key))
-    permuted = _permute_locally(packed.coalesce(most_tasks), seed)
+        identity, partitions = [F.col("row")[name] for name in key], min(rows.count() // rows_per_task + 1, most_tasks)
+        packed = packed.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    else:
+        packed = packed.coalesce(most_tasks)
+    permuted = _permute_locally(packed, seed)
     sizes = dict(sorted(permuted.groupBy("part").count().collect()))
 
     total = sum(sizes.values())
@@ -62,6 +63,11 @@ def shuffle_into_shards(
     )
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of `shuffle_into_shards` to a new folder, as ``shard=<n>`` folders of files in slot order."""
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def communication_matrix(sent: Sequence[int], received: Sequence[int], seed: int) -> Iterator[np.ndarray]:
     """The rows of a matrix with these row and column sums, as likely as a uniform permutation would make it."""
     random, room = np.random.default_rng(seed % 2**64), np.array(received, np.int64)

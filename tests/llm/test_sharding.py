@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storemetrics.llm.sharding import communication_matrix, shuffle_into_shards
+from storemetrics.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.corpora import frame, with_clashing_columns
 from tests.support import rows
 
@@ -50,5 +50,7 @@ def test_copies_part_ways_and_all_other_columns_stay(spark):
     assert sharded.groupBy("doc_id").agg(F.count_distinct("shard").alias("n")).where("n = 2").count() > 70
 
 
-def test_more_shards_than_rows(spark):
-    assert rows(shuffle_into_shards(spark.range(2), 5), "shard", "slot") == [(0, 0), (1, 0)]
+def test_with_more_shards_than_rows_only_the_first_get_a_folder(spark, tmp_path):
+    write_shards(shuffle_into_shards(spark.range(2), 5), str(tmp_path / "shards"))
+    assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1"]
+    assert rows(spark.read.parquet(str(tmp_path / "shards")), "shard", "slot") == [(0, 0), (1, 0)]
