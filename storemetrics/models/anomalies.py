@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from storemetrics.dashboards.kpis import catalogue_daily_kpis, city_daily_kpis
 
 _METRICS = ("dau", "views", "orders", "revenue")
-_MIN_DAYS = 21
+# The days that it takes to fit a level, then also a trend, and then also weekdays and how the metrics move together.
+_DAYS_FOR_LEVEL, _DAYS_FOR_TREND, _DAYS_FOR_WEEKDAYS = 3, 10, 21
 # Normally distributed noise in four metrics exceeds this squared distance once in a thousand days.
 _PLAUSIBLE = 18.47
 _SCORED = (
@@ -25,7 +26,8 @@ def learned_kpi_anomalies(spark: SparkSession, data_dir: str, significance: floa
     `distance` is how far the day's KPIs lie, taken together, from what the segment's trend and weekday
     predict; so normal views with hardly any orders stand out even if neither is extreme. `main_metric`
     and `direction` tell what moved most. A day is marked if normally distributed noise would reach its
-    distance with a chance below `significance`. A history of less than three weeks isn't scored.
+    distance with a chance below `significance`. A history of under three weeks is fitted with fewer terms. One or
+    two days allow no fit, so their scores and `unusual` are null.
     """
     cities = city_daily_kpis(spark, data_dir).selectExpr("'city' AS dimension", "city AS segment", "date", *_METRICS)
     series = cities.unionByName(catalogue_daily_kpis(spark, data_dir).select(*cities.columns))
@@ -33,7 +35,7 @@ def learned_kpi_anomalies(spark: SparkSession, data_dir: str, significance: floa
     scored = series.groupBy("dimension", "segment").applyInPandas(_scorer(), _SCORED)
     # The chi-squared tail for four degrees of freedom, one per metric.
     half = F.col("distance") ** 2 / 2
-    return scored.withColumn("unusual", F.coalesce(F.exp(-half) * (1 + half) < significance, F.lit(False)))
+    return scored.withColumn("unusual", F.exp(-half) * (1 + half) < significance)
 
 
 def _scorer() -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -41,22 +43,24 @@ def _scorer() -> Callable[[pd.DataFrame], pd.DataFrame]:
 
     def score(days: pd.DataFrame) -> pd.DataFrame:
         """Fit trend, weekdays and covariance, each time without the days that lay far out before."""
-        if len(days) < _MIN_DAYS:
+        if len(days) < _DAYS_FOR_LEVEL:
             return days.assign(distance=None, main_metric=None, direction=None)
         days = days.sort_values("date")
         figures = days[list(_METRICS)].to_numpy(float).clip(0)
         # Square roots even out the noise of counts. Revenue, in average orders, has a longer tail.
         revenue = figures[:, 3] * figures[:, 2].sum() / (figures[:, 3].sum() or 1)
         observed = np.column_stack([np.sqrt(figures[:, :3] + 3 / 8), np.log1p(revenue)])
-        day = np.arange(len(days))
-        design = np.column_stack([np.eye(7)[day % 7], day / len(days)])
+        day, is_long = np.arange(len(days)), len(days) >= _DAYS_FOR_WEEKDAYS
+        levels = np.eye(7)[day % 7] if is_long else np.ones((len(days), 1))
+        design = np.column_stack([levels, day / len(days)]) if len(days) >= _DAYS_FOR_TREND else levels
+        fitted_pairs = 1 if is_long else np.eye(len(_METRICS))
 
         # The first fits leave out a fixed share of days; the last ones take back all that are plausible.
         usual = np.ones(len(days), bool)
         for plausible in [0] * 5 + [_PLAUSIBLE] * 3:
             residuals = observed - design @ np.linalg.lstsq(design[usual], observed[usual])[0]
             # Some noise is assumed in any case, or one order in a tiny segment would be a sensation.
-            covariance = np.cov(residuals[usual].T, ddof=design.shape[1]) + 0.1 * np.eye(len(_METRICS))
+            covariance = fitted_pairs * np.cov(residuals[usual].T, ddof=design.shape[1]) + 0.1 * np.eye(len(_METRICS))
             squared = (residuals * np.linalg.solve(covariance, residuals.T).T).sum(axis=1)
             usual = squared <= max(np.quantile(squared, 0.85), plausible)
 

@@ -1,17 +1,20 @@
-"""Placing uncategorized products, by multinomial logistic regression on name, brand and price."""
+"""Placing uncategorized products by their name, brand and price.
+
+The model is a decision list (Yarowsky, 1994). Every term of the catalogue votes for the category it is most often
+found in, and a product follows the most reliable of its terms. Its brand is one of them, so it gets the brand's
+commonest category unless something is surer. The model is a table with one row per term that products join, so it
+takes any number of categories and terms.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
-# Every task gets a copy of the model, so its size is fixed, even if stray category ids abound.
-_MOST_CATEGORIES = 500
-_MOST_COEFFICIENTS = 200_000
 _TEST_EVERY = 5
+# A term's reliability is the lower end of the Wilson interval of its hit rate, this many deviations wide.
+_CAUTION = 2.0
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,34 +28,33 @@ def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
         .when(F.col("id") % _TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    products = Shop(spark, data_dir).products.select(
-        F.col("id").alias("product_id"), "category_id", role.alias("role"), _terms().alias("terms")
+    terms = Shop(spark, data_dir).products.select(
+        F.col("id").alias("product_id"), "category_id", role.alias("role"), F.explode(_terms()).alias("term")
+    )
+    votes = terms.join(materialize(_rules(terms.where("role = 'train'"))), "term", "left")
+    surest = F.when(F.isnotnull("vote"), F.struct("reliability", F.col("term").startswith("brand:"), "term"))
+    return votes.groupBy("product_id", "category_id", "role").agg(
+        F.max_by("vote", surest).alias("predicted_category_id")
     )
-    predicted = _predict(products.where("role = 'train'"), products)
-    return predicted.selectExpr("product_id", "category_id", "role", "bigint(predicted) AS predicted_category_id")
 
 
 def _terms() -> Column:
-    """The name's words in any script, the brand, and the price's power of two.
+    """The name's words in any script, the brand, the price's power of two, and those two together.
 
-    Every product also has the term "product:", so that even a tiny catalogue has a vocabulary.
+    Every product also has the term "product:", which votes for the commonest category of all.
     """
     words = F.regexp_extract_all(F.lower(F.upper("name")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     brand = F.concat_ws(":", F.lit("brand:"), "brand_id")
     price_band = F.concat_ws(":", F.lit("price:"), F.floor(F.log2("price")))
-    return F.concat(words, F.array(F.lit("product:"), brand, price_band))
-
-
-def _predict(training: DataFrame, products: DataFrame) -> DataFrame:
-    commonest = training.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    ids = [row.category_id for row in commonest.take(_MOST_CATEGORIES)]
-    if len(ids) < 2:
-        return products.withColumn("predicted", F.lit(ids[0] if ids else None))
-    vocabulary = _MOST_COEFFICIENTS // len(ids)
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, minDF=2, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4),
-    ]
-    labelled = training.withColumn("label", F.array_position(F.lit(ids), F.col("category_id")) - 1)
-    predictions = Pipeline(stages=stages).fit(labelled.where("label >= 0")).transform(products)
-    return predictions.withColumn("predicted", F.lit(ids)[F.col("prediction").cast("int")])
+    others = F.array(F.lit("product:"), brand, price_band, F.concat(price_band, brand))
+    return F.array_union(F.coalesce(words, F.array()), others)
+
+
+def _rules(training: DataFrame) -> DataFrame:
+    """(term, vote, reliability). Among equally common categories, the lowest id gets the vote."""
+    counts = training.groupBy("term", "category_id").count()
+    hits, seen, spread = F.max("count"), F.sum("count"), _CAUTION**2
+    lower_end = (hits + spread / 2 - _CAUTION * F.sqrt(hits * (1 - hits / seen) + spread / 4)) / (seen + spread)
+    return counts.groupBy("term").agg(
+        F.min_by("category_id", F.struct(-F.col("count"), "category_id")).alias("vote"), lower_end.alias("reliability")
+    )

@@ -53,9 +53,12 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     prior = _prior_strength(tastes, shelves)
     own_taste = F.when(F.col("shelf").isNotNull(), F.col("viewed") * F.col("shelf_share")).otherwise(0)
     best = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
+    # Nearly all candidates are on first pages. Written apart, those are small enough for Spark to broadcast.
+    on_first_pages = _first_unseen(tastes.withColumn("page", F.lit(0)), materialize(shelves.where("page = 0")), places)
+    on_later_pages = _first_unseen(_later_pages(tastes, shelved, places), shelves.where("page > 0"), places)
     # A customer has a few candidates per category, so one shuffle by customer can serve all that follows.
     return (
-        join_null_safe(_first_unseen(tastes, shelved, places), shelves, ["shelf", "page", "slot"])
+        on_first_pages.unionByName(on_later_pages)
         .select("customer_id", "product_id", (own_taste + prior * F.col("shop_share")).alias("weight"))
         .repartition("customer_id")
         .groupBy("customer_id", "product_id")
@@ -120,12 +123,11 @@ def _later_pages(tastes: DataFrame, shelved: DataFrame, places: int) -> DataFram
     return join_null_safe(needed.drop("n"), exhausted, shelf)
 
 
-def _first_unseen(tastes: DataFrame, shelved: DataFrame, places: int) -> DataFrame:
-    """At least the first `places` unseen slots of each customer's shelves."""
-    opened = tastes.withColumn("page", F.lit(0)).unionByName(_later_pages(tastes, shelved, places))
+def _first_unseen(opened: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
+    """The products in the first `places` unseen slots of each page that a customer has `opened`."""
     opened = opened.withColumn("seen", zero_if_null("seen"))
     last_slot = F.least(F.bit_count("seen") + places, F.lit(_PAGE)) - 1
     unseen_before = F.expr("slot - bit_count(seen & ~shiftleft(-1L, slot))")
-    return opened.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot))).where(
-        (F.bit_get("seen", "slot") == 0) & (unseen_before < places)
-    )
+    slots = opened.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
+    unseen = slots.where((F.bit_get("seen", "slot") == 0) & (unseen_before < places))
+    return join_null_safe(unseen, shelves, ["shelf", "page", "slot"])

@@ -179,6 +179,12 @@ def test_categories_are_predicted_better_than_by_brand(spark, sample_shop):
     assert right > 1.3 * rows(run_sql(by_brand, sample_shop))[0][0]
 
 
+def test_each_of_very_many_categories_is_learnt(spark, make_shop):
+    products = [(n, f"word{n * 7 % 1999}", n // 10, n // 10, Decimal(n % 97 + 1)) for n in range(6000)]
+    predicted = product_category_prediction(spark, make_shop(products=products))
+    assert predicted.where("role = 'test' AND predicted_category_id = category_id").count() == 1200
+
+
 @pytest.mark.parametrize(
     ("labels", "possible"), [({5: 1}, {None}), ({1: 2**60, 5: 1}, {2**60}), ({1: 2**60, 2: -1, 5: 1}, {2**60, -1})]
 )
@@ -207,5 +213,13 @@ def test_a_broken_checkout_stands_out_from_the_weekly_rhythm(spark, make_shop):
     ]
 
 
-def test_a_short_history_is_not_scored(spark, small_shop):
-    assert set(rows(learned_kpi_anomalies(spark, small_shop), "distance", "unusual")) == {(None, False)}
+def test_a_short_history_is_scored_with_fewer_terms(spark, make_shop):
+    views = [(1, 1, datetime(2025, 6, day)) for day in range(1, 9) for _ in range(5 if day == 4 else 200 + day)]
+    data_dir = make_shop(product_views=[(n, *view) for n, view in enumerate(views)], shop_orders=[])
+    scored = learned_kpi_anomalies(spark, data_dir).where("segment = 'Москва'")
+    assert rows(scored, "date", "unusual") == [(date(2025, 6, n), n == 4) for n in range(1, 9)]
+
+
+def test_a_day_that_cannot_be_scored_is_not_called_normal(spark, make_shop):
+    data_dir = make_shop(product_views=[(1, 1, 1, datetime(2025, 6, 9))], shop_orders=[])
+    assert set(rows(learned_kpi_anomalies(spark, data_dir), "distance", "unusual")) == {(None, None)}
