@@ -62,6 +62,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--max-files", type=int, metavar="N", help="files per source and micro-batch")
         elif kind is bool:
             command.add_argument(flag, action="store_true")
+        elif parameter.annotation == Sequence[str]:
+            hint = f"default: {' '.join(parameter.default)}"
+            command.add_argument(flag, nargs="+", metavar="NAME", default=parameter.default, help=hint)
         elif kind in _READERS:
             read, metavar = _READERS[kind]
             if parameter.default is parameter.empty:

@@ -1,7 +1,5 @@
 """Which categories, brands and products are in demand: by units sold first, then by views."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +21,17 @@ def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the brands over the whole history ("all") and in the latest report week ("last_week")."""
     shop = Shop(spark, data_dir)
-    history = shop.span()
-    recent = F.col("date") > history.last - timedelta(7) if history else F.lit(False)
+    totals = (F.sum(name).alias(name) for name in ("views", "units", "revenue"))
+    # Itemless orders and unknown products belong to no brand, but they may set the last day.
+    days = (
+        product_demand(shop, F.col("date"), "left")
+        .unionByName(shop.orders.select(F.to_date("order_timestamp").alias("date")), allowMissingColumns=True)
+        .groupBy("date", "brand_id", F.isnotnull("id").alias("stored"))
+        .agg(*totals)
+        .withColumn("recent", F.col("date") > F.max("date").over(Window.partitionBy()) - 7)
+    )
     periods = F.when(F.col("recent"), F.lit(["all", "last_week"])).otherwise(F.lit(["all"]))
-    demand = with_name(product_demand(shop, recent.alias("recent")), shop.brands, "brand")
+    demand = with_name(days.where("stored"), shop.brands, "brand")
     return _ranked(demand.withColumn("period", F.explode(periods)), "period", "brand")
 
 

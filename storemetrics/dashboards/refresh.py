@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from storemetrics.dashboards.users import USER_WINDOWS
 from storemetrics.functions.figures import money_sum, zero_if_null
 from storemetrics.operators.trailing import trailing_distinct
-from storemetrics.plans.activity import events, with_city
+from storemetrics.plans.activity import customer_days, events, with_city
 from storemetrics.plans.catalogue import product_events, with_name
-from storemetrics.plans.kpis import conversion_pct, shop_kpis
+from storemetrics.plans.kpis import conversion_pct, measure_days
+from storemetrics.plans.sales import sold_items
+from storemetrics.scratch import materialize
+from storemetrics.sources.catalog import publish_edition
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Store
 from storemetrics.sources.tables import Table
 
+# `day` repeats `date` for the folder names, so that the files themselves hold every column an outside reader needs.
 DEMAND = Table(
     "dashboard_demand",
-    "date date, city string, category string, brand string, views bigint, units bigint, revenue decimal(38,2)",
+    "date date, city string, category string, brand string, views bigint, units bigint, revenue decimal(38,2),"
+    " day date",
     key=("date", "city", "category", "brand"),
-    partition="date",
+    partition="day",
 )
 DAILY = Table(
     "dashboard_daily",
@@ -30,13 +35,21 @@ DAILY = Table(
 def dashboard_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the dashboards' two tables, switch to both at once, and return the demand table.
 
-    `DEMAND` feeds the popularity and city dashboards; `DAILY` those for users, sales and conversion.
+    `DEMAND` feeds the popularity and city dashboards; `DAILY` those for users, sales and conversion. Outside
+    tools find their current folders in the last file of ``<store_dir>/catalog``.
     """
-    shop, store = Shop(spark, data_dir), Store(spark, store_dir)
+    store, tables = Store(spark, store_dir), dashboard_tables(Shop(spark, data_dir))
     with store.change() as change:
-        change.replace(DEMAND, _demand(shop))
-        change.replace(DAILY, _daily(shop))
-    return store.read(DEMAND)
+        for table, rows in tables.items():
+            change.replace(table, rows)
+    entries = ({"table_name": table.name, "path": path} for table in tables for path in store.live_folders(table))
+    publish_edition(spark, store.folder, entries)
+    return store.read(DEMAND).drop("day")
+
+
+def dashboard_tables(shop: Shop) -> dict[Table, DataFrame]:
+    """The rows of the dashboards' two tables, each from one pass over the views."""
+    return {DEMAND: _demand(shop), DAILY: _daily(shop)}
 
 
 def _demand(shop: Shop) -> DataFrame:
@@ -50,14 +63,16 @@ def _demand(shop: Shop) -> DataFrame:
         .agg(*totals)
     )
     named = with_name(with_name(by_ids, shop.categories, "category"), shop.brands, "brand")
-    return named.groupBy(*DEMAND.key).agg(*totals)
+    return named.groupBy(*DEMAND.key).agg(*totals).withColumn("day", F.col("date"))
 
 
 def _daily(shop: Shop) -> DataFrame:
-    users = trailing_distinct(events(shop.views, shop.orders), "customer_id", USER_WINDOWS)
+    active = materialize(customer_days(events(shop.views, shop.orders)))
+    users = trailing_distinct(active, "customer_id", USER_WINDOWS)
+    kpis = measure_days(active, sold_items(shop.orders, shop.items, shop.products))
     totals = ("views", "orders", "revenue")
     return (
-        users.join(shop_kpis(shop).select("date", *totals), "date", "left")
+        users.join(kpis.select("date", *totals), "date", "left")
         .withColumns({name: zero_if_null(name) for name in totals})
         .select("*", conversion_pct())
     )

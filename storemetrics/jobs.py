@@ -2,6 +2,7 @@
 
 from storemetrics.alerts.checks import alert_digests, alert_incidents, daily_alert_check, rule_alerts
 from storemetrics.alerts.city_anomalies import city_kpi_anomalies
+from storemetrics.alerts.follow_up import alert_follow_up, check_loaded_days
 from storemetrics.customers.attribution import order_view_attribution
 from storemetrics.customers.sessions import browsing_sessions
 from storemetrics.customers.value import customer_value
@@ -21,15 +22,19 @@ from storemetrics.dashboards.popularity import (
     product_revenue_shares,
     top_products_by_category,
 )
+from storemetrics.dashboards.publishing import publish_store
 from storemetrics.dashboards.refresh import dashboard_refresh
+from storemetrics.dashboards.revenue_changes import revenue_change_drivers
 from storemetrics.dashboards.sales import conversion_trend, revenue_drilldown, sales_trend
 from storemetrics.dashboards.users import active_users, all_activity, cohort_retention, wau_breakdown
 from storemetrics.loading.daily_run import scheduled_daily_run
-from storemetrics.loading.database import database_export, database_import
+from storemetrics.loading.database import database_export, database_import, database_mirror
 from storemetrics.loading.dimensions import load_dimensions, merge_customer_updates, resolve_product_keys
+from storemetrics.loading.erasure import erase_customers
 from storemetrics.loading.facts import append_views, load_daily_facts, load_orders
 from storemetrics.loading.history import remove_replayed_views, store_facts_by_day
 from storemetrics.loading.maintenance import compact_store, stored_table
+from storemetrics.loading.repair import repair_and_restate
 from storemetrics.models.anomalies import learned_kpi_anomalies
 from storemetrics.models.categories import product_category_prediction
 from storemetrics.models.forecast import kpi_forecast, kpi_outlook
@@ -55,8 +60,9 @@ from storemetrics.quality.feed_checks import (
     check_value_limits,
     late_arrivals,
 )
-from storemetrics.reports.archive import fetch_report, list_reports
+from storemetrics.reports.archive import fetch_document, fetch_report, list_reports, render_reports
 from storemetrics.reports.weekly import (
+    report_documents,
     rolling_report_summary,
     weekly_report,
     weekly_report_backfill,
@@ -83,6 +89,7 @@ JOBS = {
         scheduled_daily_run,
         database_export,
         database_import,
+        database_mirror,
         load_dimensions,
         resolve_product_keys,
         merge_customer_updates,
@@ -91,6 +98,8 @@ JOBS = {
         load_daily_facts,
         store_facts_by_day,
         remove_replayed_views,
+        repair_and_restate,
+        erase_customers,
         stored_table,
         compact_store,
         # quality
@@ -123,15 +132,19 @@ JOBS = {
         top_products_by_category,
         product_revenue_shares,
         dashboard_refresh,
+        publish_store,
         sales_trend,
         conversion_trend,
         revenue_drilldown,
+        revenue_change_drivers,
         all_activity,
         active_users,
         wau_breakdown,
         cohort_retention,
         # alerts
         daily_alert_check,
+        alert_follow_up,
+        check_loaded_days,
         rule_alerts,
         alert_digests,
         alert_incidents,
@@ -142,6 +155,9 @@ JOBS = {
         weekly_report,
         weekly_report_text,
         weekly_report_backfill,
+        report_documents,
+        render_reports,
+        fetch_document,
         rolling_report_summary,
         # customers
         order_view_attribution,

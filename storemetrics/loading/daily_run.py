@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.alerts.checks import raise_alerts
 from storemetrics.functions.figures import zero_if_null
+from storemetrics.loading.feeds import Feeds
 from storemetrics.loading.intake import screen
 from storemetrics.operators.calendar import Days, parse_date
 from storemetrics.plans.activity import events
@@ -25,19 +26,9 @@ from storemetrics.reports.archive import archive_reports, read_section
 from storemetrics.reports.sections import build_reports
 from storemetrics.reports.weeks import CYCLE_START, Weeks
 from storemetrics.scratch import materialize
-from storemetrics.sources.shop import Shop
+from storemetrics.sources.shop import Shop, note_loaded_days
 from storemetrics.sources.store import Store
-from storemetrics.sources.tables import (
-    BASKET_FEED,
-    CUSTOMERS,
-    ITEMS,
-    ORDERS,
-    PRODUCTS,
-    VIEWS,
-    VIEW_FEED,
-    Table,
-    read_verified,
-)
+from storemetrics.sources.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, VIEWS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +39,8 @@ DAILY_RUNS = Table(
     key=("date",),
 )
 CURSOR = "daily_run.next_day"
+# Load dates before a chosen start stay out of later runs too.
+_START = "daily_run.start_date"
 
 
 def scheduled_daily_run(
@@ -61,46 +54,58 @@ def scheduled_daily_run(
     """Run the days from the saved cursor to the feeds' latest load date, or just the next `max_days`.
 
     A missing, blank or invalid cursor falls back to `start_date`, by default the feeds' earliest load
-    date. Returns every day run so far: its KPIs, its number of alerts and, if it closed a week, that
-    week's period, WAU and revenue.
+    date. Files that arrive for a day already run are loaded too, but that day's outcome stands. Returns every
+    day run so far: its KPIs, its number of alerts and, if it closed a week, that week's period, WAU and revenue.
     """
-    folder = Shop.for_loading(spark, data_dir, store_dir, CUSTOMERS, PRODUCTS, VIEWS, ORDERS, ITEMS).store.folder
-    views, baskets = (read_verified(spark, data_dir, feed) for feed in (VIEW_FEED, BASKET_FEED))
-    delivered = Days.spanning(views.select("load_date").union(baskets.select("load_date")), "load_date")
-    days = delivered and _pending(Store(spark, folder), delivered, start_date, max_days)
+    store = Shop.for_loading(spark, data_dir, store_dir, CUSTOMERS, PRODUCTS, VIEWS, ORDERS, ITEMS).store
+    feeds = daily_feeds(store, data_dir)
 
-    def run_stage(stage: Callable, *inputs):
+    def run_stage(stage: Callable, days: Days, *inputs):
         """Give a failed stage one more try, on the store as that failure left it."""
         try:
-            return stage(Shop(spark, folder), days, *inputs)
+            return stage(Shop(spark, store.folder), days, *inputs)
         except Exception:
             logger.exception("Stage %s failed for %s to %s; retrying once", stage.__name__, days.first, days.last)
-            return stage(Shop(spark, folder), days, *inputs)
+            return stage(Shop(spark, store.folder), days, *inputs)
 
-    if days:
-        run_stage(_load, views, baskets)
-        checked = run_stage(_check)
-        summaries = run_stage(_report, cycle_start)
-        run_stage(_advance, checked, summaries)
-    return Store(spark, folder).read(DAILY_RUNS).orderBy("date")
+    if delivered := feeds.load_dates():
+        start_date = start_date or parse_date(store.note(_START), fallback=None)
+        days = _pending(store, delivered, start_date, max_days)
+        run_stage(load_valid_rows, Days(min(start_date or delivered.first, days.first), days.last), feeds)
+        if days.first <= days.last:
+            checked = run_stage(_check, days)
+            summaries = run_stage(_report, days, cycle_start)
+            run_stage(_advance, days, checked, summaries, start_date)
+    return Store(spark, store.folder).read(DAILY_RUNS).orderBy("date")
 
 
-def _pending(store: Store, delivered: Days, start_date: date | None, max_days: int | None) -> Days | None:
-    first = parse_date(store.note(CURSOR), fallback=start_date or delivered.first)
-    last = delivered.last if max_days is None else min(delivered.last, first + timedelta(max_days - 1))
-    return Days(first, last) if first <= last else None
+def daily_feeds(store: Store, data_dir: str) -> Feeds:
+    """The feeds, as far as `load_valid_rows` hasn't taken them."""
+    return Feeds(store, data_dir, "daily_run")
 
 
-def _load(shop: Shop, days: Days, views: DataFrame, baskets: DataFrame) -> None:
-    with shop.store.change() as change:
-        screen(shop, days.filter(views, "load_date"), days.filter(baskets, "load_date")).write(change)
+def load_valid_rows(shop: Shop, days: Days, feeds: Feeds) -> None:
+    """Take all that waits for these load dates, each valid row into the facts and the others into the quarantine."""
+    waiting, loaded = feeds.waiting_dates(days), shop.loaded_days()
+    if waiting or (days.first <= days.last and (loaded is None or loaded.last < days.last)):
+        with shop.store.change() as change:
+            if waiting:
+                screen(shop, *feeds.waiting(days)).write(change)
+                feeds.mark_taken(change, days)
+            note_loaded_days(change, days)
+
+
+def _pending(store: Store, delivered: Days, start_date: date | None, max_days: int | None) -> Days:
+    """The days to run; if there is none, the last is before the first."""
+    first = parse_date(store.note(CURSOR), fallback=start_date or delivered.first)
+    return Days(first, delivered.last if max_days is None else min(delivered.last, first + timedelta(max_days - 1)))
 
 
 def _check(shop: Shop, days: Days) -> DataFrame:
     activity, sales = _known_by(shop.during(days), lambda day: day)
     kpis = materialize(with_empty_days(measure_days(activity, sales), days))
     with shop.store.change() as change:
-        alerts = raise_alerts(change, kpis)
+        alerts = raise_alerts(change, kpis, days)
     counts = alerts.groupBy(F.col("alert_date").alias("date")).count()
     return kpis.join(counts, "date", "left").withColumn("alerts", zero_if_null("count"))
 
@@ -115,11 +120,12 @@ def _report(shop: Shop, days: Days, cycle_start: date) -> DataFrame:
     return read_section(shop.store, weeks.periods, "summary")
 
 
-def _advance(shop: Shop, days: Days, checked: DataFrame, summaries: DataFrame) -> None:
+def _advance(shop: Shop, days: Days, checked: DataFrame, summaries: DataFrame, start_date: date | None) -> None:
     weeks = summaries.selectExpr("end_date AS date", "period", "wau", "total_revenue AS week_revenue")
     with shop.store.change() as change:
         change.upsert(DAILY_RUNS, checked.join(weeks, "date", "left"))
         change.note(CURSOR, str(days.last + timedelta(1)))
+        change.note(_START, start_date and str(start_date))
 
 
 def _known_by(shop: Shop, deadline: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 """Loading and updating the catalogue and the customers."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from storemetrics.functions.text import product_label
 from storemetrics.loading.quarantine import as_record, quarantine, refused
 from storemetrics.operators.constraints import max_length, reasons
 from storemetrics.operators.keys import insert_if_absent, last_per_key, require_resolved, resolve_names
-from storemetrics.operators.ordering import Numbered, numbered
+from storemetrics.operators.ordering import Numbered, numbered, numbered_apart
 from storemetrics.quality.rules import PRODUCT_NAME_LIMIT, customer_rules, product_rules
 from storemetrics.scratch import materialize
 from storemetrics.session import run_together
@@ -20,6 +21,7 @@ from storemetrics.sources.tables import (
     CATEGORIES,
     CUSTOMERS,
     CUSTOMER_FEED,
+    DIMENSIONS,
     PRODUCTS,
     PRODUCT_FEED,
     Table,
@@ -50,7 +52,14 @@ def load_dimensions(spark: SparkSession, data_dir: str, store_dir: str | None =
     products = _screen_products(product_feed.join(log, "fingerprint", "left_anti"))
     customers = customer_feed.join(log, "fingerprint", "left_anti").withColumn("reasons", reasons(customer_rules()))
 
-    added = _new_records(shop, products.where("reasons IS NULL"), customers.where("reasons IS NULL"))
+    products, customers, *last_ids = run_together(
+        spark,
+        partial(materialize, products),
+        partial(materialize, customers),
+        *(partial(shop.last_id, table) for table in DIMENSIONS),
+    )
+    valid = (lines.where("reasons IS NULL") for lines in (products, customers))
+    added = _new_records(shop, *valid, dict(zip(DIMENSIONS, last_ids)))
     passed_over = customers.join(added[CUSTOMERS].rows, "line_no", "left_anti").fillna({"reasons": "email:unique"})
     entries = reduce(DataFrame.union, (_log_entries(table, new.rows) for table, new in added.items()))
     with shop.store.change() as change:
@@ -122,23 +131,22 @@ def _with_product_keys(lines: DataFrame, brands: DataFrame, categories: DataFram
     return resolve_names(branded, "category_name", categories, "category_id")
 
 
-def _new_records(shop: Shop, products: DataFrame, customers: DataFrame) -> dict[Table, Numbered]:
+def _new_records(
+    shop: Shop, products: DataFrame, customers: DataFrame, last_ids: Mapping[Table, int]
+) -> dict[Table, Numbered]:
     """The records that valid lines add to each table, with ids in line order."""
 
     def unseen_names(table: Table, column: str) -> DataFrame:
         names = products.select("line_no", "fingerprint", F.col(column).alias("name"))
         return insert_if_absent(names, shop.read(table), "name", "line_no")
 
-    def with_ids(table: Table) -> Numbered:
-        return numbered(records[table], ["line_no"], after=shop.last_id(table))
-
     records = {
         BRANDS: unseen_names(BRANDS, "brand_name"),
         CATEGORIES: unseen_names(CATEGORIES, "category_name"),
         PRODUCTS: products,
         CUSTOMERS: insert_if_absent(customers, shop.customers, "email", "line_no"),
     }
-    added = dict(zip(records, run_together(shop.spark, *(partial(with_ids, table) for table in records))))
+    added = numbered_apart(records, ["line_no"], "id", last_ids)
     brands, categories = (shop.read(t).union(t.conform(added[t].rows)) for t in (BRANDS, CATEGORIES))
     linked = _with_product_keys(added[PRODUCTS].rows, brands, categories)
     return added | {PRODUCTS: Numbered(linked, added[PRODUCTS].last)}

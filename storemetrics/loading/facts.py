@@ -1,16 +1,20 @@
 """The batch jobs that load views and baskets. Each can be rerun at any time without adding a row twice."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import zero_if_null
+from storemetrics.loading.feeds import Feeds
 from storemetrics.loading.intake import Intake, screen, screen_baskets, screen_views
 from storemetrics.operators.calendar import Days
-from storemetrics.scratch import materialize
-from storemetrics.sources.shop import Shop
-from storemetrics.sources.store import Store, partitions_of
+from storemetrics.operators.keys import without_keys_of
+from storemetrics.session import local_rows, run_together
+from storemetrics.sources.shop import Shop, note_loaded_days
+from storemetrics.sources.store import Change, Store
 from storemetrics.sources.tables import (
     BASKET_FEED,
     CUSTOMERS,
@@ -26,12 +30,8 @@ from storemetrics.sources.tables import (
     read_verified,
 )
 
-LOAD_LOG = Table(
-    "load_log",
-    "load_date date, views bigint, orders bigint, items bigint, bad_rows bigint, committed boolean,"
-    " loaded_at timestamp_ntz",
-    key=("load_date",),
-)
+_BATCH_DDL = "load_date date, views bigint, orders bigint, items bigint, bad_rows bigint, committed boolean"
+LOAD_LOG = Table("load_log", f"{_BATCH_DDL}, loaded_at timestamp_ntz", key=("load_date", "committed", "loaded_at"))
 
 _COUNTED = {"views": VIEWS, "orders": ORDERS, "items": ITEMS}
 
@@ -87,43 +87,55 @@ def load_daily_facts(
     """Load each load date's views and baskets whole, or not at all if a single row breaks a constraint.
 
     A refused batch leaves its bad rows in the quarantine, doesn't hold up later batches, and is tried
-    again by the next run; a committed one is final. Returns the load log for the chosen load dates, with
-    the size that each fact table had reached with every batch.
+    again by the next run. What arrives for a date after it was committed is a supplement, loaded or refused
+    whole in the same way. Returns the load log summed per load date, with the size that each fact table had
+    reached with it; a date is `committed` if none of it is refused.
     """
     shop = Shop.for_loading(spark, data_dir, store_dir, CUSTOMERS, PRODUCTS, VIEWS, ORDERS, ITEMS)
-    load_dates = Days(first_day, last_day)
-    done = shop.store.read(LOAD_LOG).where("committed")
-    views, baskets = (
-        load_dates.filter(read_verified(spark, data_dir, feed), "load_date").join(done, "load_date", "left_anti")
-        for feed in (VIEW_FEED, BASKET_FEED)
-    )
-    intake = screen(shop, views, baskets)
-    batches = materialize(_judge_batches(intake))
-    with shop.store.change() as change:
-        intake.write(change, Days.of(partitions_of(batches.where("committed"), "load_date")))
-        change.upsert(LOAD_LOG, batches.withColumn("loaded_at", F.localtimestamp()))
-    return load_dates.filter(_log_with_table_sizes(shop), "load_date")
+    counts = (partial(shop.row_count, table) for table in _COUNTED.values())
+    feeds, *counted = run_together(spark, partial(Feeds, shop.store, data_dir, "load_daily_facts"), *counts)
+    load_dates, sizes = Days(first_day, last_day), dict(zip(_COUNTED, counted))
+    if waiting := feeds.waiting_dates(load_dates):
+        intake = screen(shop, *feeds.waiting(load_dates))
+        batches = _judge_batches(intake).collect()
+        refused = {batch.load_date for batch in batches if not batch.committed}
+        accepted = Days.of(waiting - refused)
+        with shop.store.change() as change:
+            intake.write(change, accepted)
+            feeds.mark_taken(change, accepted)
+            _log(change, batches, load_dates)
+            for name, table in _COUNTED.items():
+                sizes[name] += sum(batch[name] for batch in batches if batch.committed)
+                change.note_row_count(table, sizes[name])
+            if accepted.only:
+                note_loaded_days(change, accepted)
+    return load_dates.filter(_log_with_table_sizes(shop.store, sizes), "load_date")
 
 
 def _judge_batches(intake: Intake) -> DataFrame:
     bad = intake.refusals.selectExpr("load_date", "1 AS bad_rows")
-    return (
-        intake.offered.unionByName(bad, allowMissingColumns=True)
-        .groupBy("load_date")
-        .agg(*(zero_if_null(F.sum(name)).alias(name) for name in (*_COUNTED, "bad_rows")))
-        .withColumn("committed", F.col("bad_rows") == 0)
-    )
+    return _summed_per_date(intake.offered.unionByName(bad, allowMissingColumns=True))
+
+
+def _summed_per_date(counts: DataFrame, *more: Column) -> DataFrame:
+    sums = (zero_if_null(F.sum(name)).alias(name) for name in (*_COUNTED, "bad_rows"))
+    return counts.groupBy("load_date").agg(*sums, (zero_if_null(F.sum("bad_rows")) == 0).alias("committed"), *more)
+
+
+def _log(change: Change, batches: Sequence[Row], tried: Days) -> None:
+    """Add the batches to the log. Committed entries stay for good, a refused one until its date is tried again."""
+    entries = local_rows(change.store.spark, batches, _BATCH_DDL).withColumn("loaded_at", F.localtimestamp())
+    earlier = change.store.read(LOAD_LOG)
+    outdated = tried.filter(earlier, "load_date").where("NOT committed")
+    change.replace(LOAD_LOG, without_keys_of(earlier, outdated, LOAD_LOG.key).union(entries).coalesce(1))
 
 
-def _log_with_table_sizes(shop: Shop) -> DataFrame:
-    """Work back from the rows that the tables really hold, so a lost or doubled row would show."""
+def _log_with_table_sizes(store: Store, sizes: Mapping[str, int]) -> DataFrame:
+    """Work back from the rows that the tables hold now."""
     later = Window.orderBy(F.desc("load_date")).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = {
-        f"stored_{name}": shop.read(table).agg(F.count("*")).scalar()
-        - zero_if_null(F.sum(F.when(F.col("committed"), F.col(name))).over(later))
-        for name, table in _COUNTED.items()
-    }
-    return shop.store.read(LOAD_LOG).drop("loaded_at").withColumns(sizes)
+    added = (F.sum(F.when(F.col("committed"), F.col(name))).alias(f"stored_{name}") for name in sizes)
+    reached = {f"stored_{name}": sizes[name] - zero_if_null(F.sum(f"stored_{name}").over(later)) for name in sizes}
+    return _summed_per_date(store.read(LOAD_LOG), *added).withColumns(reached)
 
 
 def _stored_from(store: Store, feed: DataFrame, timestamp: str, *tables: Table) -> list[DataFrame]:

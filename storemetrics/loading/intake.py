@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.loading.quarantine import quarantine, refused
 from storemetrics.operators.calendar import ALL_DAYS, Days
-from storemetrics.operators.constraints import reasons, with_parent
+from storemetrics.operators.constraints import reasons, with_dangling_ids, with_parent
 from storemetrics.operators.ordering import numbered
 from storemetrics.plans.sales import basket_lines
 from storemetrics.quality.rules import basket_rules, item_rules, view_rules
@@ -25,6 +25,8 @@ from storemetrics.sources.tables import (
     BASKET_FEED,
     ITEMS,
     ORDERS,
+    REMOVED_ORDERS,
+    REMOVED_VIEWS,
     STORED_ITEMS,
     STORED_ORDERS,
     STORED_VIEWS,
@@ -73,8 +75,8 @@ def screen(shop: Shop, view_feed: DataFrame, basket_feed: DataFrame) -> Intake:
 
 def screen_views(shop: Shop, feed: DataFrame) -> Intake:
     """Screen the views not loaded yet. Ids rise by load date, then by the sender's key."""
-    fresh = _not_loaded(shop, feed, "view_key", "view_timestamp", STORED_VIEWS)
-    linked = with_parent(with_parent(fresh, "customer_id", shop.customers), "product_id", shop.products)
+    fresh = _not_loaded(shop, feed, "view_key", "view_timestamp", STORED_VIEWS, REMOVED_VIEWS)
+    linked = with_dangling_ids(fresh, feed, {"customer_id": shop.customers, "product_id": shop.products})
     judged = linked.select(*fresh.columns, reasons(view_rules()).alias("reasons"))
     views, last_id = numbered(judged, ["load_date", "view_key"], after=shop.last_id(VIEWS))
     return Intake(
@@ -91,7 +93,7 @@ def screen_baskets(shop: Shop, feed: DataFrame) -> Intake:
     One bad item refuses its whole basket. Lines are numbered once: an item's id follows from its own
     number and an order's id from that of its first line, so no join is needed to pair them.
     """
-    fresh = _not_loaded(shop, feed, "basket_key", "order_timestamp", STORED_ORDERS)
+    fresh = _not_loaded(shop, feed, "basket_key", "order_timestamp", STORED_ORDERS, REMOVED_ORDERS)
     lines = basket_lines(with_parent(fresh, "customer_id", shop.customers))
     lines = with_parent(lines, "product_id", shop.products, "price")
     faults = F.concat_ws(",", reasons(basket_rules()), F.when(F.col("item_no") > 0, reasons(item_rules())))
@@ -124,7 +126,8 @@ def screen_baskets(shop: Shop, feed: DataFrame) -> Intake:
     )
 
 
-def _not_loaded(shop: Shop, feed: DataFrame, key: str, timestamp: str, facts: Table) -> DataFrame:
+def _not_loaded(shop: Shop, feed: DataFrame, key: str, timestamp: str, facts: Table, removed: Table) -> DataFrame:
     dated = feed.withColumn("event_date", F.to_date(timestamp))
     days = partitions_of(dated, "event_date") if shop.store.partitions(facts) else ()
-    return dated.dropDuplicates([key]).join(shop.store.read(facts, days), key, "left_anti")
+    loaded = shop.store.read(facts, days).select(key).union(shop.store.read(removed, days).select(key))
+    return dated.dropDuplicates([key]).join(loaded, key, "left_anti")

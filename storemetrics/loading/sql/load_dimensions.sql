@@ -12,16 +12,30 @@ customer_lines AS (
 ),
 added (table_name, line_no, label, price, last_id) AS (
     SELECT 'products', line_no, name, least(greatest(half_even, 1000), 150000)::DECIMAL(10, 2),
-           (SELECT coalesce(max(id), 0) FROM products)
+           (SELECT coalesce(max(id), 0) FROM (
+               SELECT id FROM products
+               UNION ALL SELECT product_id FROM product_views
+               UNION ALL SELECT product_id FROM order_items
+           ))
     FROM product_lines
     UNION ALL
-    SELECT 'brands', min(line_no), brand_name, NULL, (SELECT coalesce(max(id), 0) FROM brands)
+    SELECT 'brands', min(line_no), brand_name, NULL, (SELECT coalesce(max(id), 0) FROM (
+               SELECT id FROM brands
+               UNION ALL SELECT brand_id FROM products
+           ))
     FROM product_lines WHERE brand_name NOT IN (SELECT name FROM brands) GROUP BY brand_name
     UNION ALL
-    SELECT 'categories', min(line_no), category_name, NULL, (SELECT coalesce(max(id), 0) FROM categories)
+    SELECT 'categories', min(line_no), category_name, NULL, (SELECT coalesce(max(id), 0) FROM (
+               SELECT id FROM categories
+               UNION ALL SELECT category_id FROM products
+           ))
     FROM product_lines WHERE category_name NOT IN (SELECT name FROM categories) GROUP BY category_name
     UNION ALL
-    SELECT 'customers', min(line_no), email, NULL, (SELECT coalesce(max(id), 0) FROM customers)
+    SELECT 'customers', min(line_no), email, NULL, (SELECT coalesce(max(id), 0) FROM (
+               SELECT id FROM customers
+               UNION ALL SELECT customer_id FROM product_views
+               UNION ALL SELECT customer_id FROM shop_orders
+           ))
     FROM customer_lines WHERE email NOT IN (SELECT email FROM customers) GROUP BY email
 )
 SELECT table_name, line_no, last_id + row_number() OVER (PARTITION BY table_name ORDER BY line_no) AS id, label, price

@@ -7,7 +7,11 @@ latest AS (
     SELECT * FROM customer_lines QUALIFY line_no = max(line_no) OVER (PARTITION BY email)
 )
 SELECT email,
-       coalesce(c.id, (SELECT coalesce(max(id), 0) FROM customers)
+       coalesce(c.id, (SELECT coalesce(max(id), 0) FROM (
+               SELECT id FROM customers
+               UNION ALL SELECT customer_id FROM product_views
+               UNION ALL SELECT customer_id FROM shop_orders
+           ))
                       + row_number() OVER (PARTITION BY c.id ORDER BY line_no)) AS id,
        coalesce(l.full_name, c.full_name) AS full_name, coalesce(l.phone, c.phone) AS phone,
        coalesce(l.city, c.city) AS city,

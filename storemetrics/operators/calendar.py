@@ -71,7 +71,7 @@ class Days:
 ALL_DAYS = Days()
 
 
-def parse_date(text: str | None, fallback: date) -> date:
+def parse_date(text: str | None, fallback: date | None) -> date | None:
     """The date written as year-month-day in `text`, or `fallback` if it is missing, blank or invalid."""
     try:
         return datetime.strptime(str(text).strip(), "%Y-%m-%d").date()

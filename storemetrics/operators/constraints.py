@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storemetrics.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,8 +57,26 @@ def with_parent(rows: DataFrame, column: str, parent: DataFrame, *details: str)
     return rows.join(ids, column, "left")
 
 
+def with_dangling_ids(rows: DataFrame, source: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Prepare many `rows`, which come from `source`, for the `foreign_key` of each column in `parents`.
+
+    Only the distinct ids meet the parents. Those that dangle are written down, so that Spark broadcasts them if
+    they prove few, as they nearly always do; the rows then aren't shuffled at all.
+    """
+
+    def dangling(column: str) -> DataFrame:
+        ids = source.select(F.col(column).alias("id")).dropna().distinct()
+        return ids.join(parents[column], "id", "left_anti").withColumn("column", F.lit(column))
+
+    found = materialize(reduce(DataFrame.union, map(dangling, parents)))
+    for column in parents:
+        flag, ids = f"_{column}_stored", found.where(F.col("column") == column).withColumnRenamed("id", column)
+        rows = rows.join(ids, column, "left").withColumn(flag, F.when(F.isnull("column"), True)).drop("column")
+    return rows
+
+
 def foreign_key(column: str) -> Rule:
-    """`column` is null or the id of a parent row; for rows that went through `with_parent`."""
+    """`column` is null or the id of a parent row; for rows from `with_parent` or `with_dangling_ids`."""
     dangling = F.col(column).isNotNull() & F.col(f"_{column}_stored").isNull()
     return Rule(column, "foreign_key", dangling, F.col(column))
 

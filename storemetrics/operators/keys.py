@@ -1,13 +1,16 @@
 """Matching rows by key: what a database does with unique indexes and lookups."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemetrics.scratch import materialize
 
 _NAMES_IN_MESSAGE = 20
+_SKIPPED_GAPS = 16
 
 
 class UnknownName(LookupError):
@@ -26,6 +29,22 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return join_null_safe(rows, others.select(*key), key, "left_anti")
 
 
+def near_ids_of(rows: DataFrame, id_column: str, day_column: str) -> Column:
+    """A filter on `id_column` that all ids of `rows` pass, made of a few ranges by which Parquet can skip files.
+
+    Ids mostly rise with time, so each day of `rows` gives a narrow range; the widest gaps between them are kept.
+    """
+    ranges = sorted(row[1:] for row in rows.groupBy(day_column).agg(F.min(id_column), F.max(id_column)).collect())
+    if not ranges:
+        return F.lit(False)
+    reached = list(accumulate((high for _, high in ranges), max))
+    gaps = [(end, low) for end, (low, _) in zip(reached, ranges[1:]) if end < low]
+    near = F.col(id_column).between(ranges[0][0], reached[-1])
+    for end, low in nlargest(_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0]):
+        near &= (F.col(id_column) <= end) | (F.col(id_column) >= low)
+    return near
+
+
 def repeats(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """The `rows` that share their `key` with another row, each with the `lowest` id of its key."""
     groups = rows.groupBy(*key).agg(F.min(id_column).alias("lowest"), F.count("*").alias("_rows"))

@@ -6,9 +6,11 @@ on to the blocks after it. There are at most as many blocks as shuffle partition
 windows and broadcasts over those summaries.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from storemetrics.functions.figures import zero_if_null
 from storemetrics.operators.skew import is_among
 from storemetrics.scratch import materialize
-from storemetrics.session import local_rows
+
+Label = TypeVar("Label")
 
 
 class Numbered(NamedTuple):
@@ -31,18 +34,34 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "id", a
 
     `order` must not tie; then the same rows get the same numbers however they arrive.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return numbered_apart({"all": rows}, order, name, {"all": after})["all"]
+
+
+def numbered_apart(
+    lists: Mapping[Label, DataFrame], order: Sequence[Column | str], name: str, after: Mapping[Label, int]
+) -> dict[Label, Numbered]:
+    """`numbered` for several `lists` in one pass, each counting on from its own entry in `after`."""
+    labels = list(lists)
+    tagged = (rows.withColumn("_list", F.lit(index)) for index, rows in enumerate(lists.values()))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    ranges = together.repartitionByRange("_list", *order).sortWithinPartitions("_list", *order)
     # Range bounds come from a sample, so the blocks are written down before anything relies on them.
     blocks = materialize(
         ranges.withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    sizes = blocks.groupBy("_block").agg(F.count("*"), F.max("_row")).collect()
-    shifts, last = [], after
-    for block, size, last_row in sorted(sizes):
-        last += size
-        shifts.append((block, last - last_row))
-    shifted = blocks.join(F.broadcast(local_rows(rows.sparkSession, shifts, "_block int, _shift bigint")), "_block")
-    return Numbered(shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name)), last)
+    sizes = blocks.groupBy("_list", "_block").agg(F.count("*"), F.max("_row")).collect()
+    shifts, last = {label: [] for label in labels}, dict(after)
+    for index, block, size, last_row in sorted(sizes):
+        label = labels[index]
+        last[label] += size
+        shifts[label] += [0] * (block - len(shifts[label])) + [last[label] - last_row]
+
+    def with_numbers(label: Label) -> DataFrame:
+        shift = F.from_json(F.lit(json.dumps(shifts[label])), "array<bigint>")
+        own = blocks.where(F.col("_list") == labels.index(label))
+        return own.select(*lists[label].columns, (F.col("_row") + F.get(shift, "_block")).alias(name))
+
+    return {label: Numbered(with_numbers(label), last[label]) for label in labels}
 
 
 def with_earlier(

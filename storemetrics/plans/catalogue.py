@@ -23,15 +23,16 @@ def product_events(shop: Shop) -> DataFrame:
     return viewed.unionByName(ordered, allowMissingColumns=True)
 
 
-def product_demand(shop: Shop, period: Column) -> DataFrame:
+def product_demand(shop: Shop, period: Column, how: str = "inner") -> DataFrame:
     """Views, units and revenue per stored product and `period`, a named expression over `date`.
 
-    Facts are summed before they meet the catalogue, so a bestseller joins as one row per period.
+    Facts are summed before they meet the catalogue, so a bestseller joins as one row per period. A left join keeps
+    the null and unknown products too, with a null `id`.
     """
     totals = (
         product_events(shop)
         .groupBy(period, "product_id")
         .agg(F.sum("views").alias("views"), F.sum("units").alias("units"))
     )
-    catalogue = shop.products.withColumnsRenamed({"id": "product_id", "name": "product_name"})
-    return totals.join(catalogue, "product_id").withColumn("revenue", F.col("price") * F.col("units"))
+    catalogue = shop.products.withColumnRenamed("name", "product_name")
+    return totals.join(catalogue, F.expr("product_id = id"), how).withColumn("revenue", F.col("price") * F.col("units"))

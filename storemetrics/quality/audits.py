@@ -11,9 +11,9 @@ from storemetrics.operators.constraints import count_violations
 from storemetrics.plans.activity import with_city
 from storemetrics.plans.catalogue import with_name
 from storemetrics.plans.sales import priced, sold_items
-from storemetrics.quality.rules import FOREIGN_KEYS, UNIQUE_COLUMNS, stored_table_rules
+from storemetrics.quality.rules import UNIQUE_COLUMNS, stored_table_rules
 from storemetrics.sources.shop import Shop
-from storemetrics.sources.tables import Table
+from storemetrics.sources.tables import FOREIGN_KEYS, Table
 
 
 def store_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,17 +18,6 @@ UNIQUE_COLUMNS = {
     ITEMS: ("id",),
 }
 
-# Each is a table, its column, and the table whose ids that column holds.
-FOREIGN_KEYS = (
-    (PRODUCTS, "category_id", CATEGORIES),
-    (PRODUCTS, "brand_id", BRANDS),
-    (VIEWS, "customer_id", CUSTOMERS),
-    (VIEWS, "product_id", PRODUCTS),
-    (ORDERS, "customer_id", CUSTOMERS),
-    (ITEMS, "order_id", ORDERS),
-    (ITEMS, "product_id", PRODUCTS),
-)
-
 
 def stored_table_rules() -> dict[Table, list[Rule]]:
     """What every row of the seven tables must satisfy by itself."""
@@ -60,7 +49,7 @@ def product_rules() -> list[Rule]:
 
 
 def view_rules() -> list[Rule]:
-    """For a supplied view whose customer and product were looked up by `with_parent`."""
+    """For a supplied view whose customer and product were looked up."""
     return [*not_null("view_timestamp"), foreign_key("customer_id"), foreign_key("product_id")]
 
 

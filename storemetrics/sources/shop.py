@@ -13,7 +13,7 @@ from storemetrics.sources import folders, tables
 from storemetrics.sources.store import Change, Store
 from storemetrics.sources.tables import Table
 
-_IN_STORE = {
+IN_STORE = {
     tables.VIEWS: tables.STORED_VIEWS,
     tables.ORDERS: tables.STORED_ORDERS,
     tables.ITEMS: tables.STORED_ITEMS,
@@ -92,7 +92,7 @@ class Shop:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows; facts also have their provenance columns, null for the origin's rows."""
-        stored = _IN_STORE.get(table, table)
+        stored = IN_STORE.get(table, table)
         partitions = self.days if stored.partition else None
         if self.owns(table):
             rows = self.store.read(stored, partitions)
@@ -111,22 +111,51 @@ class Shop:
         times = self.views.select("view_timestamp").union(self.orders.select("order_timestamp")).toDF("time")
         return Days.spanning(times, "time")
 
+    def loaded_days(self) -> Days | None:
+        """The load dates that daily loads have taken; None if there was none.
+
+        Feeds can bring timestamps that are years off, so this, and not `span`, tells what day a store has reached.
+        """
+        noted = self.store.note("loaded_days")
+        return noted and Days(*map(date.fromisoformat, noted))
+
+    def elapsed(self) -> Days | None:
+        """`span`, but ending on the last loaded day if there is one."""
+        span, loaded = self.span(), self.loaded_days()
+        return Days(span.first, loaded.last) if span and loaded else span
+
+    def row_count(self, table: Table) -> int:
+        """The rows of a whole table, counted only if the store hasn't kept track."""
+        noted = self.store.row_count(table)
+        return self.during(ALL_DAYS).read(table).count() if noted is None else noted
+
     def last_id(self, table: Table) -> int:
         """The highest id given out in `table`. Only the first load has to scan the table for it.
 
-        The order ids of orphaned items count as given out, or a new order could inherit their revenue.
+        Ids that other rows refer to count as given out, or a new row could adopt orphans and change past figures.
         """
         if (noted := self.store.note(f"last_id.{table.name}")) is not None:
             return noted
         ids = self.read(table).select("id")
-        if table == tables.ORDERS:
-            ids = ids.union(self.items.select("order_id"))
+        for child, column, parent in tables.FOREIGN_KEYS:
+            if parent == table and self._has(child):
+                ids = ids.union(self.read(child).select(column))
         return ids.agg(F.max("id")).first()[0] or 0
 
     def owns(self, table: Table) -> bool:
         """Whether the store holds all of `table`, so that the origin's copy is no longer read."""
         return self.store.note(f"owned.{table.name}", False)
 
+    def _has(self, table: Table) -> bool:
+        origin = self.store.note("origin", self.store.folder)
+        return self.owns(table) or folders.exists(self.spark, tables.table_path(origin, table))
+
+
+def note_loaded_days(change: Change, days: Days) -> None:
+    """Widen the store's `loaded_days` to take in `days`."""
+    ends = [*change.store.note("loaded_days", ()), str(days.first), str(days.last)]
+    change.note("loaded_days", [min(ends), max(ends)])
+
 
 def note_last_id(change: Change, table: Table, last_id: int | None) -> None:
     """Record the highest id given out in `table`; None makes the next load look it up."""

@@ -1,22 +1,24 @@
 """A folder of Parquet tables that change together or not at all.
 
 Jobs write first and publish afterwards. Spark writes each change into folders of its own,
-``<table>/[<partition>=<value>/]write=<id>/``, and one small file, ``_versions/<n>.json``, then lists the
+``<table>/[<partition>=<value>/]write=<n>-<id>/``, and one small file, ``_versions/<n>.json``, then lists the
 folders that make up every table. Readers follow the newest list, so a job that stops midway leaves
 nothing visible. Nothing is overwritten or removed. A store takes one writer at a time.
 """
 
 import json
 import logging
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Collection, Container, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemetrics import scratch
@@ -45,16 +47,43 @@ def _partition(folder: str) -> str | None:
     return None if value in ("", _NULL_PARTITION) else value
 
 
+def _version_file(folder: str, number: int) -> str:
+    return f"{folder}/_versions/{number:012d}.json"
+
+
+def _newest_version_file(spark: SparkSession, folder: str) -> str | None:
+    """Versions are numbered without gaps, so a few probes find the last of any number of them."""
+
+    def is_missing(number: int) -> bool:
+        return not folders.exists(spark, _version_file(folder, number))
+
+    if is_missing(1):
+        # There is none yet, or the old ones have expired and few are left to list.
+        return folders.last_match(spark, f"{folder}/_versions/*.json")
+    beyond = next(2**power for power in count(1) if is_missing(2**power))
+    return _version_file(folder, bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1)
+
+
+def _written_in(folder: str) -> int:
+    """The version that added a listed folder; 0 if its name doesn't tell."""
+    return int(folder.rpartition("=")[2].rpartition("-")[0] or 0)
+
+
 class Store:
     """The newest version of a store folder; without a folder, a new store in the shared scratch space."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch.new_folder(spark, "store")
-        newest = folders.last_match(spark, f"{self.folder}/_versions/*.json")
+        newest = _newest_version_file(spark, self.folder)
         blank = {"number": 0, "tables": {}, "folders": {}, "notes": {}}
         self._version = json.loads(folders.read_text(spark, newest)) if newest else blank
 
+    @property
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._version["number"]
+
     def tables(self) -> dict[str, Table]:
         """The tables that were ever written, by name, as they were last declared."""
         declared = self._version["tables"].items()
@@ -64,9 +93,9 @@ class Store:
         """Whether `table` was ever written, with or without rows."""
         return table.name in self._version["tables"]
 
-    def partitions(self, table: Table) -> set[str | None]:
-        """The partitions of `table` that hold rows."""
-        return {_partition(folder) for folder in self._folders(table)}
+    def partitions(self, table: Table, written_after: int = -1) -> set[str | None]:
+        """The partitions of `table` that hold rows, or just rows written after a version."""
+        return {_partition(folder) for folder in self._folders(table) if _written_in(folder) > written_after}
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value, such as a cursor, that was published together with the tables."""
@@ -77,13 +106,24 @@ class Store:
         """The folder under which all writes of `table` lie."""
         return f"{self.folder}/{table.name}"
 
-    def read(self, table: Table, partitions: Container[str | None] | None = None) -> DataFrame:
-        """The published rows of `table`. Other partitions than the given ones aren't even listed."""
-        paths = [
+    def row_count(self, table: Table) -> int | None:
+        """What `Change.note_row_count` recorded, unless the table has changed since."""
+        return self.note(f"row_count.{table.name}")
+
+    def live_folders(self, table: Table, partitions: Container[str | None] | None = None) -> list[str]:
+        """The folders that make up `table`, or its given partitions. Their content never changes."""
+        return [
             f"{self.path(table)}/{folder}"
             for folder in self._folders(table)
             if partitions is None or _partition(folder) in partitions
         ]
+
+    def read(self, table: Table, partitions: Container[str | None] | None = None) -> DataFrame:
+        """The published rows of `table`. Other partitions than the given ones aren't even listed."""
+        return self.read_folders(table, self.live_folders(table, partitions))
+
+    def read_folders(self, table: Table, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a table's `live_folders`."""
         if not paths:
             return table.empty(self.spark)
         reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", self.path(table))
@@ -101,8 +141,7 @@ class Store:
         yield change
         version = change.run()
         try:
-            name = f"{self.folder}/_versions/{version['number']:012d}.json"
-            folders.publish_text(self.spark, name, json.dumps(version))
+            folders.publish_text(self.spark, _version_file(self.folder, version["number"]), json.dumps(version))
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.folder} changed while this job was running") from taken
         self._version = version
@@ -124,6 +163,12 @@ class Change:
         self.store = store
         self._version = version
         self._writes: dict[Table, DataFrame] = {}
+        self._write_id = f"{version['number'] + 1}-{uuid4().hex}"
+
+    def folder(self, table: Table, partition: Column) -> Column:
+        """The folder that will hold just the rows which this change writes to a partition, such as a period."""
+        root = folders.absolute(self.store.spark, self.store.path(table))
+        return F.concat(F.lit(f"{root}/{table.partition}="), partition, F.lit(f"/write={self._write_id}"))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to what the table holds."""
@@ -132,6 +177,7 @@ class Change:
         self._writes[table] = table.conform(rows)
         self._version["tables"][table.name] = (table.ddl, table.key, table.partition)
         self._version["folders"].setdefault(table.name, [])
+        self._version["notes"].pop(f"row_count.{table.name}", None)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the `rows` whose key isn't stored yet, looking only in the partitions that they touch."""
@@ -147,6 +193,7 @@ class Change:
         """Take the earlier rows of `partitions` out of the table; rows appended by this change stay."""
         listed = self._version["folders"].get(table.name, [])
         self._version["folders"][table.name] = [f for f in listed if _partition(f) not in partitions]
+        self._version["notes"].pop(f"row_count.{table.name}", None)
 
     def replace_partitions(self, table: Table, partitions: Iterable[str | None], rows: DataFrame) -> None:
         """Make `rows` the whole content of `partitions`, emptying those that get none."""
@@ -163,16 +210,20 @@ class Change:
         merged = without_keys_of(self.store.read(table, touched), rows, table.key).unionByName(rows)
         self.replace_partitions(table, touched, merged)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite as one folder each partition, or an unpartitioned table, that appends have split up."""
+    def compact(self, table: Table, most_folders: int = 1) -> None:
+        """Rewrite as one folder each partition, or an unpartitioned table, that appends have split into more."""
         pieces = Counter(_partition(folder) for folder in self.store._folders(table))
-        if scattered := {partition for partition, count in pieces.items() if count > 1}:
+        if scattered := {partition for partition, held in pieces.items() if held > most_folders}:
             self.replace_partitions(table, scattered, self.store.read(table, scattered))
 
     def note(self, name: str, value: Any) -> None:
         """Publish a small JSON value, such as a cursor, together with the tables."""
         self._version["notes"][name] = value
 
+    def note_row_count(self, table: Table, rows: int) -> None:
+        """Record how many rows the table has with this change, which saves counting until another one writes it."""
+        self.note(f"row_count.{table.name}", rows)
+
     def run(self) -> dict:
         """Write all tables side by side and return the version that would publish them."""
         writes = [partial(self._write, table, rows) for table, rows in self._writes.items()]
@@ -181,11 +232,10 @@ class Change:
         return {**self._version, "number": self._version["number"] + 1}
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write_id = uuid4().hex
         if table.partition:
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            spread = rows.hint("rebalance", table.partition).withColumn("write", F.lit(write_id))
+            spread = rows.hint("rebalance", table.partition).withColumn("write", F.lit(self._write_id))
             spread.write.mode("append").partitionBy(table.partition, "write").parquet(self.store.path(table))
         else:
-            rows.write.parquet(f"{self.store.path(table)}/write={write_id}")
-        return self.store._written(table, write_id)
+            rows.write.parquet(f"{self.store.path(table)}/write={self._write_id}")
+        return self.store._written(table, self._write_id)

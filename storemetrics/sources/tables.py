@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from storemetrics.sources import folders
 
+# A file stream passes over files that are much older than the newest one. No file's date is 100,000 years off.
+_OLDER_THAN_ANY_FILE = "36500000d"
+
 
 class SchemaMismatch(ValueError):
     """A table's files lack a declared column or hold it with another type."""
@@ -56,6 +59,16 @@ ITEMS = Table(
 )
 DIMENSIONS = (BRANDS, CATEGORIES, CUSTOMERS, PRODUCTS)
 FACTS = (VIEWS, ORDERS, ITEMS)
+# Each is a table, its column, and the table whose ids that column holds.
+FOREIGN_KEYS = (
+    (PRODUCTS, "category_id", CATEGORIES),
+    (PRODUCTS, "brand_id", BRANDS),
+    (VIEWS, "customer_id", CUSTOMERS),
+    (VIEWS, "product_id", PRODUCTS),
+    (ORDERS, "customer_id", CUSTOMERS),
+    (ITEMS, "order_id", ORDERS),
+    (ITEMS, "product_id", PRODUCTS),
+)
 
 VIEW_FEED = Table(
     "view_feed",
@@ -95,6 +108,9 @@ def _by_event_day(facts: Table, provenance: str) -> Table:
 STORED_VIEWS = _by_event_day(VIEWS, "view_key bigint, load_date date")
 STORED_ORDERS = _by_event_day(ORDERS, "basket_key string, load_date date")
 STORED_ITEMS = _by_event_day(ITEMS, "item_no int, load_date date")
+# The copies that a repair took out, each with the id that stays. Their senders' keys still count as loaded.
+REMOVED_VIEWS = _by_event_day(Table("removed_views", "id bigint, kept_id bigint"), "view_key bigint")
+REMOVED_ORDERS = _by_event_day(Table("removed_orders", "id bigint, kept_id bigint"), "basket_key string")
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -121,12 +137,16 @@ def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, max_files: int | None = None) -> DataFrame:
-    """Read a table's files as they arrive, at most `max_files` of them per micro-batch."""
-    # By default Spark would pass over a file that arrives with a modification time over a week old.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "3650d")
+    """Read a table's files as they arrive, at most `max_files` of them per micro-batch.
+
+    A table that isn't there, not even as an empty folder, raises `FileNotFoundError`.
+    """
+    path = table_path(data_dir, table)
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"{path} doesn't exist; a stream reads a data folder, not a store")
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _OLDER_THAN_ANY_FILE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(data_dir, table)
     if folders.is_folder(spark, path):
         return reader.parquet(path)
     # A file stream takes a lone file only as the match of a pattern.

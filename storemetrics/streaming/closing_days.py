@@ -21,7 +21,6 @@ from storemetrics.plans.activity import events
 from storemetrics.plans.deliveries import DELIVERY_DDL, DELIVERY_KEY, delivered_baskets, delivered_views, deliveries
 from storemetrics.plans.kpis import measure_days, with_empty_days
 from storemetrics.plans.sales import basket_sales
-from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Change, Store
 from storemetrics.sources.tables import BASKET_FEED, VIEW_FEED, Table, stream_table
@@ -39,7 +38,7 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Append each day's KPIs to a table once, when the day closes; a day without rows gets zeros."""
 
-    def append(change: Change, kpis: DataFrame) -> None:
+    def append(change: Change, kpis: DataFrame, closed: Days) -> None:
         change.append(CLOSED_DAYS, kpis)
 
     return _close_days("daily_kpis", spark, data_dir, store_dir, every, append).read(CLOSED_DAYS)
@@ -69,15 +68,16 @@ def _close_days(
     data_dir: str,
     store_dir: str | None,
     every: str | None,
-    on_close: Callable[[Change, DataFrame], object],
+    on_close: Callable[[Change, DataFrame, Days], object],
 ) -> Store:
     def apply(change: Change, batch: DataFrame) -> None:
-        closed, rows = _take_closed_days(stream, change, materialize(batch))
+        closed, rows = _take_closed_days(stream, change, batch)
         if closed:
             products = Shop(batch.sparkSession, data_dir).products
-            views, baskets = delivered_views(rows).distinct(), delivered_baskets(rows).distinct()
+            views = delivered_views(rows).select("view_key", "customer_id", "view_timestamp").distinct()
+            baskets = delivered_baskets(rows).drop("load_date").distinct()
             kpis = measure_days(events(views, baskets), basket_sales(baskets, products))
-            on_close(change, with_empty_days(kpis, closed))
+            on_close(change, with_empty_days(kpis, closed), closed)
 
     feeds = deliveries(*map(partial(stream_table, spark, data_dir), (VIEW_FEED, BASKET_FEED)))
     return run_stream(stream, feeds, store_dir, apply, Pace(every))

@@ -25,8 +25,20 @@ LIVE_CITY_REVENUE = Table(
     key=("date", "city"),
     partition="week",
 )
-SEEN_ORDERS = Table("live_city_revenue_orders", "order_id bigint, customer_id bigint, date date", key=("order_id",))
-WAITING_ITEMS = Table("live_city_revenue_waiting", "order_id bigint, items bigint, revenue decimal(38,2)", key=())
+SEEN_ORDERS = Table(
+    "live_city_revenue_orders",
+    "order_id bigint, customer_id bigint, date date, id_range int",
+    key=("order_id",),
+    partition="id_range",
+)
+WAITING_ITEMS = Table(
+    "live_city_revenue_waiting",
+    "order_id bigint, items bigint, revenue decimal(38,2), id_range int",
+    key=("order_id",),
+    partition="id_range",
+)
+# Runs of about a million order ids, dealt in turn to 512 partitions so that scattered ids can't make more.
+_ID_RANGE = "int(pmod(order_id >> 20, 512))"
 
 
 def stream_category_views(
@@ -53,27 +65,27 @@ def stream_city_revenue(
 ) -> DataFrame:
     """Keep each city's daily revenue current when orders and their items arrive apart, in any order.
 
-    An item counts as soon as both it and its order are there; until then it waits, summed per order.
+    An item counts as soon as both it and its order are there; until then it waits, summed per order. Orders and
+    waiting items are kept by ranges of order ids, and a batch opens only the ranges that it has a row in.
     """
 
     def match(change: Change, batch: DataFrame) -> None:
-        shop, rows = Shop(batch.sparkSession, data_dir), materialize(batch)
-        new_orders = SEEN_ORDERS.conform(rows.where("date IS NOT NULL"))
-        new_items = priced(rows, shop.products).selectExpr("order_id", "1 AS items", "revenue")
-        # Ids mostly rise with time, so their range lets Parquet skip nearly all of the earlier orders.
-        nearby = F.col("order_id").between(*rows.agg(F.min("order_id"), F.max("order_id")).first())
-        orders = change.store.read(SEEN_ORDERS).where(nearby).union(new_orders)
-        items = _summed(change.store.read(WAITING_ITEMS).unionByName(new_items), ["order_id"])
-        items = materialize(items.join(orders, "order_id", "left"))
+        shop, touched = Shop(batch.sparkSession, data_dir), partitions_of(batch, "id_range")
+        new_orders = SEEN_ORDERS.conform(batch.where("date IS NOT NULL"))
+        new_items = WAITING_ITEMS.conform(priced(batch, shop.products).withColumn("items", F.lit(1)))
+        orders, key = change.store.read(SEEN_ORDERS, touched).union(new_orders), ["order_id", "id_range"]
+        items = _summed(change.store.read(WAITING_ITEMS, touched).union(new_items), key)
+        items = materialize(items.join(orders, key, "left"))
         _add_to(change, LIVE_CITY_REVENUE, with_city(items, shop.customers).withColumn("week", week_start("date")))
-        change.replace(WAITING_ITEMS, items.where("date IS NULL"))
+        change.replace_partitions(WAITING_ITEMS, touched, items.where("date IS NULL"))
         change.append(SEEN_ORDERS, new_orders)
 
     orders, items = (stream_table(spark, data_dir, table, pace.max_files) for table in (ORDERS, ITEMS))
     both = orders.selectExpr("id AS order_id", "customer_id", "date(order_timestamp) AS date").unionByName(
         items.where("order_id IS NOT NULL").select("order_id", "product_id", "quantity"), allowMissingColumns=True
     )
-    return run_stream("city_revenue", both, store_dir, match, pace).read(LIVE_CITY_REVENUE).drop("week")
+    ranged = both.withColumn("id_range", F.expr(_ID_RANGE))
+    return run_stream("city_revenue", ranged, store_dir, match, pace).read(LIVE_CITY_REVENUE).drop("week")
 
 
 def _add_to(change: Change, totals: Table, rows: DataFrame) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from storemetrics.loading.intake import screen
 from storemetrics.loading.quarantine import QUARANTINE
 from storemetrics.plans.deliveries import delivered_baskets, delivered_views, deliveries
-from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Change
 from storemetrics.sources.tables import (
@@ -36,8 +35,7 @@ def stream_load_facts(
     """
 
     def load(change: Change, batch: DataFrame) -> None:
-        rows = materialize(batch)
-        screen(Shop(batch.sparkSession, change.store), delivered_views(rows), delivered_baskets(rows)).write(change)
+        screen(Shop(batch.sparkSession, change.store), delivered_views(batch), delivered_baskets(batch)).write(change)
 
     shop = Shop.for_loading(spark, data_dir, store_dir, CUSTOMERS, PRODUCTS, start_empty=_FACTS)
     feeds = deliveries(*(stream_table(spark, data_dir, feed, pace.max_files) for feed in (VIEW_FEED, BASKET_FEED)))

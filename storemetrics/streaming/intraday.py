@@ -3,44 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemetrics.functions.dates import hour_start
+from storemetrics.functions.dates import time_slot, timestamp_at, week_start
+from storemetrics.functions.figures import zero_if_null
 from storemetrics.plans.activity import events
 from storemetrics.plans.kpis import conversion_pct
-from storemetrics.sources.store import Change
+from storemetrics.scratch import materialize
+from storemetrics.sources.store import Change, partitions_of
 from storemetrics.sources.tables import ORDERS, VIEWS, Table, stream_table
 from storemetrics.streaming.runner import CATCH_UP, Pace, run_stream
 
-CLOSED_HOURS = Table(
-    "closed_hour_kpis",
-    "hour_start timestamp_ntz, users_estimate bigint, views bigint, orders bigint, conversion_pct double",
+LIVE_HOURS = Table(
+    "live_hourly_kpis",
+    "hour_start timestamp_ntz, users_estimate bigint, views bigint, orders bigint, conversion_pct double,"
+    " users binary, week date",
     key=("hour_start",),
+    partition="week",
 )
+_HOURS_COVERED = "hourly_kpis.hours_covered"
+# Sketches with 2 ** 14 registers estimate within about 1%.
+_SKETCH_BITS = 14
 
 
 def stream_hourly_kpis(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP, delay: str = "2 hours"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each hour's estimated users, views, orders and conversion once, when the hour is final.
+    """Keep each hour's estimated users, views, orders and conversion current, with zeros for a silent hour.
 
-    An hour is final when an event `delay` after its end has arrived; rows for it that come even later are
-    left to the daily figures. Spark's state is one sketch and two counts per open hour.
+    The hours run from the first event to the latest, whose hour may still be going on. Each keeps a sketch of its
+    users and two counts in the store, so a row is merged in however late or early it comes.
     """
+    views, orders = (stream_table(spark, data_dir, table, pace.max_files) for table in (VIEWS, ORDERS))
+    activity = events(views, orders).select(time_slot("time", 60).alias("hour"), "customer_id", "views", "orders")
+    return run_stream("hourly_kpis", activity, store_dir, _merge_hours, pace).read(LIVE_HOURS).drop("users", "week")
 
-    def append(change: Change, hours: DataFrame) -> None:
-        change.append(CLOSED_HOURS, hours.select("*", conversion_pct()))
 
-    views, orders = (stream_table(spark, data_dir, table, pace.max_files) for table in (VIEWS, ORDERS))
-    # Watermarks need instants. Reading the shop's clock as UTC keeps the session's time zone out of it.
-    instant = F.timestamp_seconds((F.col("time") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint"))
-    hours = (
-        events(views, orders)
-        .withColumn("instant", instant)
-        .withWatermark("instant", delay)
-        .groupBy(F.window("instant", "1 hour"), hour_start("time").alias("hour_start"))
-        .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).alias("users_estimate"),
-            F.sum("views").alias("views"),
-            F.sum("orders").alias("orders"),
-        )
+def _merge_hours(change: Change, batch: DataFrame) -> None:
+    counts = [zero_if_null(F.sum(name)).alias(name) for name in ("views", "orders")]
+    sketch = F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("users")
+    active = materialize(batch.groupBy("hour").agg(sketch, *counts))
+    first, last = active.agg(F.min("hour"), F.max("hour")).first()
+    if first is None:
+        return
+    new = (
+        active.unionByName(_uncovered_hours(change, first, last + 1), allowMissingColumns=True)
+        .withColumn("hour_start", timestamp_at(F.date_from_unix_date(F.lit(0)), F.col("hour") * 3600))
+        .withColumn("week", week_start("hour_start"))
+    )
+    touched = partitions_of(new, "week")
+    merged = (
+        new.unionByName(change.store.read(LIVE_HOURS, touched), allowMissingColumns=True)
+        .groupBy("hour_start", "week")
+        .agg(F.when(F.count("users") > 0, F.hll_union_agg("users")).alias("users"), *counts)
+        .select("*", zero_if_null(F.hll_sketch_estimate("users")).alias("users_estimate"), conversion_pct())
     )
-    return run_stream("hourly_kpis", hours, store_dir, append, pace).read(CLOSED_HOURS)
+    change.replace_partitions(LIVE_HOURS, touched, merged)
+
+
+def _uncovered_hours(change: Change, start: int, stop: int) -> DataFrame:
+    """The hours that the table lacks if it is to reach from `start` to before `stop` without a hole."""
+    known_start, known_stop = change.store.note(_HOURS_COVERED, (start, start))
+    start, stop = min(start, known_start), max(stop, known_stop)
+    change.note(_HOURS_COVERED, (start, stop))
+    spark = change.store.spark
+    return spark.range(start, known_start, 1, 1).union(spark.range(known_stop, stop, 1, 1)).toDF("hour")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemetrics.operators.calendar import Days
+from storemetrics.operators.keys import near_ids_of
 from storemetrics.plans.activity import events
-from storemetrics.plans.sales import sold_items
+from storemetrics.plans.sales import priced
 from storemetrics.reports.archive import REPORTS, archive_reports
 from storemetrics.reports.sections import build_reports
 from storemetrics.reports.weeks import CYCLE_START, Weeks
@@ -17,10 +18,11 @@ from storemetrics.sources.store import Change, Store, partitions_of
 from storemetrics.sources.tables import ORDERS, VIEWS, Table, stream_table
 from storemetrics.streaming.runner import CATCH_UP, Pace, run_stream
 
-# All that reports need of the facts so far: each order, and each customer's views per day and batch.
+# All that reports need of the facts so far: each customer's totals per day and batch. Revenue is null where
+# they bought no priced item.
 ARRIVED = Table(
     "weekly_reports_arrived",
-    "customer_id bigint, order_id bigint, views bigint, orders bigint, date date",
+    "customer_id bigint, views bigint, orders bigint, revenue decimal(38,2), date date",
     key=(),
     partition="date",
 )
@@ -39,13 +41,15 @@ def stream_weekly_reports(
     """
 
     def report(change: Change, batch: DataFrame) -> None:
-        totals = F.sum("views").alias("views"), F.sum("orders").alias("orders")
-        new = materialize(batch.groupBy("customer_id", "order_id", "date").agg(*totals))
+        shop = Shop(batch.sparkSession, data_dir)
+        facts = batch.unionByName(_sales(shop, batch.where("order_id IS NOT NULL")), allowMissingColumns=True)
+        totals = (F.sum(name).alias(name) for name in ("views", "orders", "revenue"))
+        new = materialize(facts.groupBy("customer_id", "date").agg(*totals))
         change.append(ARRIVED, new)
         if due := _weeks_due(change.store, partitions_of(new, "date"), cycle_start):
             needed = due.with_previous.days
             known = change.store.read(ARRIVED, needed).unionByName(needed.filter(new, "date"))
-            archive_reports(change, due, _reports(Shop(batch.sparkSession, data_dir), due, known))
+            archive_reports(change, due, build_reports(due, known, known.dropna(subset="revenue"), shop.customers))
 
     views = stream_table(spark, data_dir, VIEWS, pace.max_files).withColumn("order_id", F.lit(None).cast("bigint"))
     orders = stream_table(spark, data_dir, ORDERS, pace.max_files).withColumnRenamed("id", "order_id")
@@ -73,6 +77,7 @@ def _weeks_due(store: Store, new_days: set[str], cycle_start: date) -> Weeks:
     return Weeks(tuple(end for end in complete.ends if not is_current(Weeks((end,)))))
 
 
-def _reports(shop: Shop, weeks: Weeks, known: DataFrame) -> DataFrame:
-    orders = weeks.days.filter(known, "date").selectExpr("order_id AS id", "customer_id", "date AS order_timestamp")
-    return build_reports(weeks, known, sold_items(orders, shop.items, shop.products), shop.customers)
+def _sales(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The revenue of arriving orders. Items are looked up this once, and only near those orders' ids."""
+    items = shop.items.where(near_ids_of(orders, "order_id", "date"))
+    return priced(items.join(orders, "order_id"), shop.products).select("customer_id", "date", "revenue")

@@ -21,6 +21,8 @@ class Pace:
 
 
 CATCH_UP = Pace()
+# Every batch adds folders, so a long-running stream merges them now and then to keep its store's list short.
+_BATCHES_PER_COMPACTION = 200
 
 
 def run_stream(
@@ -29,7 +31,8 @@ def run_stream(
     """Call `apply(change, batch)` for each micro-batch of `rows`, and return the store afterwards.
 
     Spark's checkpoint, kept in the store, replays the last batch after a stop. A batch's number is
-    published together with its writes, so a batch that did get through is recognized and skipped.
+    published together with its writes, so a batch that did get through is recognized and skipped. A batch is a
+    fixed set of Parquet files, so `apply` may read it several times, each time just the columns it needs.
     """
     folder = Store(rows.sparkSession, store_dir).folder
     progress = f"{name}.last_batch"
@@ -37,12 +40,14 @@ def run_stream(
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, folder)
         if number <= store.note(progress, -1):
-            # Operators that keep state only save it when their output is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         with store.change() as change:
             apply(change, batch)
             change.note(progress, number)
+        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+            with store.change() as change:
+                for table in store.tables().values():
+                    change.compact(table, most_folders=_BATCHES_PER_COMPACTION // 2)
 
     query = (
         rows.writeStream.foreachBatch(apply_once)

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for making a job stop partway."""
 
 import math
+import os
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -68,3 +69,23 @@ def stopping(at: set[int], after_publishing: bool = False):
 
     with patch.object(folders, "publish_text", stop_or_publish):
         yield
+
+
+@contextmanager
+def unreadable(*folders_to_spoil: Path):
+    """Spoil the Parquet files now in these folders for a while, so that opening any of them fails."""
+    found = (file for top in folders_to_spoil for file in top.rglob("*.parquet") if file.is_file())
+    files = {file: (file.read_bytes(), file.stat()) for file in found}
+    assert files
+
+    def fill(file: Path, content: bytes, before: os.stat_result) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    for file, (content, before) in files.items():
+        fill(file, bytes(len(content)), before)
+    try:
+        yield
+    finally:
+        for file, (content, before) in files.items():
+            fill(file, content, before)

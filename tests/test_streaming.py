@@ -5,10 +5,11 @@ import shutil
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from storemetrics.alerts.checks import ALERT_LOG, DIGESTS
 from storemetrics.jobs import JOBS
@@ -16,15 +17,16 @@ from storemetrics.loading.quarantine import QUARANTINE
 from storemetrics.reports.archive import REPORTS, REPORT_LOG
 from storemetrics.sources.shop import Shop
 from storemetrics.sources.store import Store
-from storemetrics.streaming.active_users import stream_active_users
+from storemetrics.streaming import runner
+from storemetrics.streaming.active_users import SEEN_USERS, stream_active_users
 from storemetrics.streaming.closing_days import set_aside_table, stream_alerts, stream_daily_kpis, waiting_table
-from storemetrics.streaming.dashboards import stream_category_views
+from storemetrics.streaming.dashboards import stream_category_views, stream_city_revenue
 from storemetrics.streaming.facts import stream_load_facts
 from storemetrics.streaming.intraday import stream_hourly_kpis
 from storemetrics.streaming.reports import stream_weekly_reports
 from storemetrics.streaming.runner import Pace
 from tests.shops import deliver, june, odd_shop_tables, write_shop
-from tests.support import SQL, assert_matches_sql, rows, stopping
+from tests.support import SQL, assert_matches_sql, rows, stopping, unreadable
 
 FEEDS, FACTS = ("view_feed", "basket_feed"), ("product_views", "shop_orders")
 
@@ -136,11 +138,11 @@ def test_active_users_count_on_through_a_gap_between_batches(spark, make_shop, s
     assert_matches_sql(stream_active_users(spark, data_dir, store_dir), SQL["stream_active_users"], data_dir)
 
 
-def test_a_file_copied_in_with_an_old_date_still_counts(spark, make_shop, store_dir):
-    data_dir, month_ago = make_shop(), time.time() - 30 * 86400
+def test_a_file_copied_in_with_a_date_in_1970_still_counts(spark, make_shop, store_dir):
+    data_dir = make_shop()
     stream_category_views(spark, data_dir, store_dir)
     (first,) = Path(data_dir, "product_views.parquet").iterdir()
-    os.utime(shutil.copy(first, first.with_stem("restored")), (month_ago, month_ago))
+    os.utime(shutil.copy(first, first.with_stem("restored")), (0, 0))
     assert_matches_sql(stream_category_views(spark, data_dir, store_dir), SQL["stream_category_views"], data_dir)
 
 
@@ -160,19 +162,64 @@ def test_a_paced_stream_keeps_taking_files_until_it_is_stopped(spark, make_shop,
     assert_matches_sql(job.result(), SQL["stream_category_views"], data_dir)
 
 
-def test_an_hour_is_emitted_once_the_watermark_passes_it(spark, make_shop, store_dir, configure):
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_missing_source_is_an_error(spark, tmp_path, name):
+    with pytest.raises((FileNotFoundError, AnalysisException), match="mistyped"):
+        JOBS[name](spark, str(tmp_path / "mistyped"))
+
+
+def test_every_hour_has_a_row_and_no_timestamp_loses_a_view(spark, make_shop, store_dir, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     times = ["10:00", "10:59:59.999999", "12:30"]
     data_dir = make_shop(product_views=[(n, n, 1, june(9, time)) for n, time in enumerate(times)], shop_orders=[])
-    assert rows(stream_hourly_kpis(spark, data_dir, store_dir)) == []
+    assert [hour[1:3] for hour in rows(stream_hourly_kpis(spark, data_dir, store_dir))] == [(2, 2), (0, 0), (1, 1)]
 
-    deliver(data_dir, shop_orders=[(1, 1, june(9, "10:30")), (2, None, june(9, "13:00"))])
-    with stopping({2}, after_publishing=True), pytest.raises(StreamingQueryException):
+    deliver(data_dir, shop_orders=[(1, 1, june(9, "10:30")), (2, None, june(9, "00:00").replace(year=2026))])
+    with stopping({1}, after_publishing=True), pytest.raises(StreamingQueryException):
         stream_hourly_kpis(spark, data_dir, store_dir)
 
-    deliver(data_dir, product_views=[(8, 8, 1, june(9, "10:15")), (9, 9, 1, june(9, "16:00"))])
-    assert rows(stream_hourly_kpis(spark, data_dir, store_dir)) == [
-        (june(9, "10:00"), 2, 2, 1, 50.0),
+    deliver(data_dir, product_views=[(7, 1, 1, june(9, "10:15")), (8, 8, 1, june(9, "10:15"))])
+    deliver(data_dir, product_views=[(9, 9, 1, june(9, "08:00"))])
+    hours = rows(stream_hourly_kpis(spark, data_dir, store_dir, Pace(max_files=1)))
+    assert hours[:5] == [
+        (june(9, "08:00"), 1, 1, 0, 0.0),
+        (june(9, "09:00"), 0, 0, 0, 0.0),
+        (june(9, "10:00"), 3, 4, 1, 25.0),
+        (june(9, "11:00"), 0, 0, 0, 0.0),
         (june(9, "12:00"), 1, 1, 0, 0.0),
-        (june(9, "13:00"), 0, 0, 1, 0.0),
     ]
+    assert len(hours) == 365 * 24 - 7 and hours[-1][1:] == (0, 0, 1, 0.0)
+
+
+def test_an_outage_shows_as_24_silent_hours(spark, sample_shop):
+    hours = stream_hourly_kpis(spark, sample_shop)
+    assert rows(hours.where("date(hour_start) = '2025-07-16'"), "views", "orders") == [(0, 0)] * 24
+    assert sum(views for (views,) in rows(hours, "views")) == Shop(spark, sample_shop).views.count()
+
+
+def test_a_late_item_opens_only_its_own_range_of_orders(spark, make_shop, store_dir):
+    old, middle, new = 1, 2**20, 2**21
+    orders, orphan = [(n, 1, june(9, "10:00")) for n in (old, middle)], (1, middle + 1, 1, 1, Decimal(1))
+    data_dir = make_shop(shop_orders=orders, order_items=[orphan])
+    stream_city_revenue(spark, data_dir, store_dir)
+    items = [(n + 1, n, 1, 1, Decimal(1)) for n in (old, new)]
+    deliver(data_dir, shop_orders=[(new, 1, june(9, "11:00"))], order_items=items)
+    with unreadable(*Path(store_dir).glob("*/id_range=1")):
+        assert rows(stream_city_revenue(spark, data_dir, store_dir)) == [(june(9), "Москва", 2, 2000)]
+
+
+def test_a_late_view_restates_a_report_without_reading_items(spark, make_shop, store_dir):
+    data_dir = make_shop()
+    deliver(data_dir, product_views=[(9, 1, 1, june(16, "00:00"))])
+    stream_weekly_reports(spark, data_dir, store_dir)
+    deliver(data_dir, product_views=[(10, 5, 1, june(10, "10:00"))])
+    with unreadable(Path(data_dir, "order_items.parquet")):
+        assert rows(stream_weekly_reports(spark, data_dir, store_dir), "wau", "total_revenue")[-1] == (5, 155500.5)
+
+
+def test_a_long_running_stream_merges_its_small_writes(spark, make_shop, store_dir, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
+    data_dir = make_shop(product_views=[(1, 1, 1, june(9, "10:00"))], shop_orders=[])
+    deliver(data_dir, product_views=[(2, 2, 1, june(9, "10:00"))])
+    assert rows(stream_active_users(spark, data_dir, store_dir, Pace(max_files=1))) == [(june(9), 2, 2)]
+    assert len(Store(spark, store_dir).live_folders(SEEN_USERS)) == 1
