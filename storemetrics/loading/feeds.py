@@ -29,7 +29,7 @@ class Feeds:
         finished = {file for file, _ in self._taken} - {file for file, _, taken in known if not taken}
         self._feeds = [
             read_verified(self._spark, data_dir, feed)
-            .where(~F.array_contains(F.split(F.lit("\n".join(finished)), "\n"), F.expr(_FILE)))
+            .where(~F.expr(_FILE).isin(finished))
             .withColumn("file", F.expr(_FILE))
             for feed in (VIEW_FEED, BASKET_FEED)
         ]

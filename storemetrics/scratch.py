@@ -1,10 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storemetrics.sources import folders
+
+# A property of the running job, which the threads that it starts inherit.
+_TEMPORARY_FOLDER = "storemetrics.temporary_folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
@@ -29,6 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share the work, and gives the planner the true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or shared_folder(spark)}/step-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put what `materialize` writes within the block into a new folder, and remove that folder afterwards."""
+    context, own_folder = spark.sparkContext, new_folder(spark, "temporary")
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    file_system, location = folders.locate(spark, own_folder)
+    file_system.mkdirs(location)
+    context.setLocalProperty(_TEMPORARY_FOLDER, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        file_system.delete(location, True)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from storemetrics.scratch import temporary_tables
 from storemetrics.sources.store import Change, Store
 
 
@@ -41,7 +42,7 @@ def run_stream(
         store = Store(batch.sparkSession, folder)
         if number <= store.note(progress, -1):
             return
-        with store.change() as change:
+        with temporary_tables(store.spark), store.change() as change:
             apply(change, batch)
             change.note(progress, number)
         if (number + 1) % _BATCHES_PER_COMPACTION == 0:

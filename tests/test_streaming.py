@@ -217,9 +217,11 @@ def test_a_late_view_restates_a_report_without_reading_items(spark, make_shop, s
         assert rows(stream_weekly_reports(spark, data_dir, store_dir), "wau", "total_revenue")[-1] == (5, 155500.5)
 
 
-def test_a_long_running_stream_merges_its_small_writes(spark, make_shop, store_dir, monkeypatch):
+def test_a_long_running_stream_merges_its_writes_and_leaves_no_scratch(spark, make_shop, store_dir, monkeypatch):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
     data_dir = make_shop(product_views=[(1, 1, 1, june(9, "10:00"))], shop_orders=[])
     deliver(data_dir, product_views=[(2, 2, 1, june(9, "10:00"))])
     assert rows(stream_active_users(spark, data_dir, store_dir, Pace(max_files=1))) == [(june(9), 2, 2)]
-    assert len(Store(spark, store_dir).live_folders(SEEN_USERS)) == 1
+    assert len(Store(spark, store_dir).live_folders(SEEN_USERS)) == 1 and set(scratch.iterdir()) == before
