@@ -25,10 +25,10 @@ _READERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that `arguments`, by default the process's own, name, and print or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, rows = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, rows = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     if "pace" in inspect.signature(job).parameters:
         options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -40,11 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="storemetrics", description="Analytics jobs for an online shop.")
+    parser = argparse.ArgumentParser(prog="storemetrics", description="Run a job, and print or write its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0].replace("%", "%%"), description=about)
         _add_job_options(command, job)
