@@ -4,16 +4,19 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return rows of their input unchanged, with any extra columns, and none fails on an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storemetrics.llm.decontamination import drop_contaminated
-from storemetrics.llm.joins import settle
 from storemetrics.llm.language_id import drop_unidentified, train_text_model
 from storemetrics.llm.mixing import mixed_documents
 from storemetrics.llm.queries import SHARDS, training_mix
-from storemetrics.llm.sharding import shuffle_into_shards
+from storemetrics.llm.sharding import shuffle_into_shards, write_shards
 from storemetrics.llm.simhash import drop_near_duplicates
 from storemetrics.llm.tables import BENCHMARK, DOCUMENTS
+from storemetrics.scratch import new_folder, temporary_tables
+from storemetrics.session import build_session
 from storemetrics.sources.tables import read_table
 
 
@@ -60,6 +63,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each written to the shared folder as Parquet and reread."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with temporary_tables(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus folder's documents into shuffled training shards.")
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.corpus_dir), options.output_dir)

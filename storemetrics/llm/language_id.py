@@ -173,6 +173,7 @@ def _text_beliefs(evidence: DataFrame, model: TextModel) -> DataFrame:
     host = F.col("host").cast("string")
     groups = {"declared": _primary_tag("declared"), "suffix": suffix_of(host), "domain": domain_of(host), "host": host}
     texts = evidence.select(
+        # The other columns travel in a struct, clear of all names here. A stub of the text keeps it from being empty.
         F.struct("*").withField("text", F.lit(True)).dropFields("declared", "host").alias("carried"),
         *(F.when(group.isNotNull(), F.xxhash64(group)).alias(name) for name, group in groups.items()),
         whole_text(),

@@ -1,6 +1,6 @@
 """Each operator with its production settings, on the whole tables of a corpus folder.
 
-Where SQL can state a result, or its exact columns, `sql/<function>.sql` does so for DuckDB.
+Where SQL can state a result, or some of its columns, a file in `sql` does so for DuckDB.
 """
 
 from collections.abc import Sequence
@@ -110,3 +110,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = page_evidence(read_table(spark, data_dir, PAGES), "page_id")
     evidence = document_evidence(docs, "doc_id").unionByName(pages, allowMissingColumns=True)
     return identify_languages(evidence, train_text_model(docs))
+
+
+QUERIES = (
+    perplexity_quality,
+    language_id,
+    divergence_rules,
+    lattice_scores,
+    simhash_groups,
+    source_mix,
+    shard_assignment,
+    token_counts,
+    substring_dedup,
+    benchmark_contamination,
+)

@@ -25,4 +25,4 @@ def word_count(text: Column) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """What joins a result back to its document. It is never null, and tells apart texts that share an id."""
-    return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))

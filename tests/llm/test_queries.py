@@ -13,19 +13,6 @@ from tests.llm.brute_force import components, simhash
 from tests.llm.corpora import read_rows, run_corpus_sql
 from tests.support import rows
 
-PER_DOCUMENT = (
-    queries.perplexity_quality,
-    queries.language_id,
-    queries.divergence_rules,
-    queries.lattice_scores,
-    queries.simhash_groups,
-    queries.source_mix,
-    queries.shard_assignment,
-    queries.token_counts,
-    queries.substring_dedup,
-    queries.benchmark_contamination,
-)
-
 
 @pytest.fixture(scope="module", params=["sample_corpus", "odd_corpus", "empty_corpus"])
 def corpus(request):
@@ -36,7 +23,7 @@ def corpus(request):
 def result(spark, corpus):
     """All queries on one corpus, run side by side because each alone leaves most cores idle."""
     with ThreadPoolExecutor(max_workers=6) as pool:
-        all_queries = (corpus_pipeline.run, *PER_DOCUMENT)
+        all_queries = (corpus_pipeline.run, *queries.QUERIES)
         runs = {query: pool.submit(lambda run: run(spark, corpus).toArrow(), query) for query in all_queries}
     return lambda query: runs[query].result()
 
@@ -50,7 +37,7 @@ def utf8(doc: dict) -> bytes:
     return (doc["text"] or "").encode()
 
 
-@pytest.mark.parametrize("query", PER_DOCUMENT)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_every_document_gets_one_row(result, docs, query):
     assert sorted(result(query)["doc_id"].drop_null().to_pylist()) == sorted(docs)
 
@@ -125,9 +112,8 @@ def test_the_pipeline_leaves_whole_clean_documents_at_most_twice(result, docs):
     assert len(groups) == len(set(groups))
 
 
-def test_filters_agree_with_the_labels(result, corpus, sample_corpus, docs):
-    if corpus != sample_corpus:
-        pytest.skip("only the sample corpus has meaningful labels")
+@pytest.mark.parametrize("corpus", ["sample_corpus"], indirect=True)
+def test_filters_agree_with_the_labels(result, corpus, docs):
     quality = {label["doc_id"]: label["quality"] for label in read_rows(corpus, "labels")}
 
     def share_kept(query) -> dict:
