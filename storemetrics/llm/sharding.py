@@ -18,6 +18,9 @@ from storemetrics.llm.joins import settle
 from storemetrics.scratch import new_folder
 from storemetrics.sources import folders
 
+# The matrix has at most one cell for this many rows, so that it always stays small beside the table.
+_ROWS_PER_CELL = 16
+
 
 def shuffle_into_shards(
     rows: DataFrame,
@@ -34,22 +37,26 @@ def shuffle_into_shards(
     be hot; but then a rerun agrees only if the rows arrive in the same partitions. Name `key` columns that tell
     different rows apart to get the same result however they arrive, for one more shuffle.
 
-    Tasks take `rows_per_task` rows until there are `most_tasks` of them, whose square bounds the matrix.
+    Tasks take `rows_per_task` rows or more. There are at most `most_tasks` of them, whose square bounds the matrix.
     """
     if not 1 <= shards <= most_tasks:
         raise ValueError("shards must be between 1 and most_tasks")
+
+    def tasks_for(count: int) -> int:
+        return max(1, min(math.ceil(count / rows_per_task), math.isqrt(count // _ROWS_PER_CELL), most_tasks))
+
     spark = rows.sparkSession
     packed = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
     if key:
-        identity, partitions = [F.col("row")[name] for name in key], min(rows.count() // rows_per_task + 1, most_tasks)
-        packed = packed.repartition(partitions, *identity).sortWithinPartitions(*identity)
+        identity = [F.col("row")[name] for name in key]
+        packed = packed.repartition(tasks_for(rows.count()), *identity).sortWithinPartitions(*identity)
     else:
         packed = packed.coalesce(most_tasks)
     permuted = _permute_locally(packed, seed)
     sizes = dict(sorted(permuted.groupBy("part").count().collect()))
 
     total = sum(sizes.values())
-    segments = list(_segments(total, shards, min(total // (shards * rows_per_task) + 1, most_tasks // shards)))
+    segments = list(_segments(total, shards, max(1, tasks_for(total) // shards)))
     matrix = communication_matrix(list(sizes.values()), [segment["size"] for segment in segments], seed)
     routes = ({"part": part, "ends": np.cumsum(sent).tolist()} for part, sent in zip(sizes, matrix, strict=True))
     routed = permuted.join(_small_table(spark, routes, "part int, ends array<bigint>"), "part")
