@@ -84,7 +84,8 @@ def _shared_anchors(texts: DataFrame, length: int, cover: DifferenceCover) -> Da
         return _occurrences(chunk, words, starts, [window_hashes(words.hashes(), starts, length)])
 
     same = Window.partitionBy("key")
-    found = rows_from_texts(texts, anchors, f"key bigint, {_PLACE}")
+    # Salts depend on which documents share a chunk, so a retried task must meet them in the same order.
+    found = rows_from_texts(texts.sortWithinPartitions(*_DOCUMENT), anchors, f"key bigint, {_PLACE}")
     return _positions(found, F.min("doc_id").over(same) < F.max("doc_id").over(same))
 
 
@@ -97,7 +98,8 @@ def _repeated_windows(anchored: DataFrame, length: int, period: int) -> DataFram
         starts, hashes = np.flatnonzero(holds_anchor & words.starts_window(length)), words.hashes()
         return _occurrences(chunk, words, starts, [window_hashes(hashes, starts, length, seed) for seed in (1, 2)])
 
-    found = rows_from_texts(anchored, windows, f"key bigint, second_key bigint, {_PLACE}")
+    in_order = anchored.sortWithinPartitions(*_DOCUMENT)
+    found = rows_from_texts(in_order, windows, f"key bigint, second_key bigint, {_PLACE}")
     return _positions(found, F.min("doc_id").over(Window.partitionBy("key", "second_key")) < F.col("doc_id"))
 
 
