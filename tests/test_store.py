@@ -6,7 +6,8 @@ import pytest
 from storemetrics import scratch
 from storemetrics.loading.maintenance import compact_store, stored_table
 from storemetrics.operators.calendar import Days
-from storemetrics.session import local_rows
+from storemetrics.session import local_rows, run_together
+from storemetrics.sources import folders
 from storemetrics.sources.store import ConcurrentChange, Store
 from storemetrics.sources.tables import Table
 from tests.shops import june
@@ -109,3 +110,31 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_the_newest_version_is_found_without_a_listing_until_old_ones_expire(spark, store, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(folders, "last_match", Mock(side_effect=AssertionError))
+        for version in range(2, 20):
+            with store.change() as change:
+                change.note("version", version)
+            assert Store(spark, store.folder).note("version") == version
+    for old in sorted(Path(store.folder, "_versions").glob("0*.json"))[:-1]:
+        old.unlink()
+    assert Store(spark, store.folder).version == 19
+
+
+def test_partitions_written_after_a_version(store, dated):
+    with store.change() as change:
+        change.append(BY_DAY, dated((4, 2), (5, 3)))
+    assert store.partitions(BY_DAY, written_after=1) == {"2025-06-02", "2025-06-03"}
+
+
+def test_only_a_blocks_own_intermediate_tables_are_removed(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.temporary_tables(spark):
+        (inside,) = run_together(spark, lambda: scratch.materialize(spark.range(2)))
+        assert inside.count() == 2
+    after = scratch.materialize(spark.range(3))
+    assert (before.count(), after.count()) == (1, 3)
+    assert not any(folders.exists(spark, file) for file in inside.inputFiles())

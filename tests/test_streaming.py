@@ -70,7 +70,10 @@ def test_three_deliveries_with_two_stops_equal_one_pass(spark, tmp_path, store_d
         with stopping({1}, after_publishing), pytest.raises(StreamingQueryException):
             JOBS[name](spark, data_dir, store_dir)
 
+    # The last files are dated 1970, as copies out of some archives are.
     deliver(data_dir, **deliveries[2])
+    for file in Path(data_dir).glob("*.parquet/*.parquet"):
+        os.utime(file, (0, 0))
     assert_matches_sql(JOBS[name](spark, data_dir, store_dir), SQL[name], data_dir)
 
 
