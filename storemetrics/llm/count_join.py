@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,15 +36,15 @@ def sum_weights(
     occurs, and one that the table lacks adds nothing; set `mostly_absent` if that is the usual case.
     """
     resident = F.col("frequency") > _highest_sharded_frequency(table)
-    head, shards = table.where(resident).select("key", *weights).toArrow().sort_by("key"), table.where(~resident)
+    head, shards = table.where(resident).select("key", *weights).toArrow(), table.where(~resident)
     cells = _bloom_filter(shards) if mostly_absent else None
     shared = docs.sparkSession.sparkContext.broadcast(([column.to_numpy() for column in head.columns], cells))
 
     def resolve(chunk: pa.RecordBatch) -> list:
         (head_keys, *head_weights), bloom = shared.value
         sizes, owners, keys = keys_of(chunk)
-        places = np.searchsorted(head_keys, keys)
-        found = (places < len(head_keys)) & (np.append(head_keys, 0)[places] == keys)
+        places = pc.index_in(keys, pa.array(head_keys)).fill_null(-1).to_numpy()
+        found = places >= 0
         sums = [np.bincount(owners[found], values[places[found]], len(chunk)) for values in head_weights]
         asked = np.flatnonzero(~found if bloom is None else ~found & _may_hold(bloom, keys))
         asked = asked[np.argsort(owners[asked], kind="stable")]
