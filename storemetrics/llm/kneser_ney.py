@@ -32,7 +32,7 @@ _BOUNDARY = 1
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`weights` has (key, frequency, weight) per n-gram; `unseen` has each language's log10 chance of a new word."""
+    """`weights` is the n-grams' table for `sum_weights`; `unseen` has each language's log10 chance of a new word."""
 
     order: int
     weights: DataFrame
@@ -52,12 +52,14 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> KneserNey:
         shorter = for_skewed_join(level.selectExpr("key AS suffix", "chance AS shorter"))
         level = shares.where(F.col("n") == n).join(shorter, "suffix")
         level = level.withColumn("chance", F.expr("own + backoff * shorter"))
-        terms.append(level.selectExpr("key", "frequency", "log10(chance / (backoff * shorter)) AS weight"))
+        # Of equally frequent n-grams, the shorter is likelier to turn up in new text.
+        demand = f"frequency * {order} - n + 1 AS demand"
+        terms.append(level.selectExpr("key", demand, "log10(chance / (backoff * shorter)) AS weight"))
     charges = shares.where("n > 1").groupBy("context").agg(F.lit(0), F.log10(F.max("backoff")))
     weights = reduce(DataFrame.union, [*terms, charges]).groupBy("key")
     return KneserNey(
         order,
-        settle(weights.agg(F.sum("frequency").alias("frequency"), F.sum("weight").alias("weight"))),
+        settle(weights.agg(F.sum("demand").alias("frequency"), F.sum("weight").alias("weight"))),
         roots.selectExpr("key AS model", "log10(backoff * chance) AS unseen"),
     )
 
@@ -110,8 +112,9 @@ def _counts(texts: DataFrame, order: int) -> DataFrame:
 
     ddl = "model bigint, n int, key bigint, context bigint, suffix bigint"
     seen = rows_from_texts(texts.select(F.xxhash64("lang").alias("model"), whole_text()), occurrences, ddl)
-    grams = settle(seen.groupBy(*seen.columns).agg(F.count("*").alias("frequency")))
-    continued = grams.where("n > 1").groupBy(F.col("suffix").alias("key")).count()
+    often = F.count("*").alias("frequency")
+    grams = seen.groupBy("key").agg(*(F.max(name).alias(name) for name in ("model", "n", "context", "suffix")), often)
+    continued = seen.where("n > 1").groupBy("suffix").agg(F.count_distinct("key")).toDF("key", "count")
     return settle(grams.join(continued, "key", "left").withColumn("count", F.coalesce("count", "frequency")))
 
 
