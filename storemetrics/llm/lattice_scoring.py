@@ -6,7 +6,7 @@ corpus, and a count join takes the results to the documents.
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -49,11 +49,12 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, held_out: Column, a
     base_total = train_tokens + _PSEUDOCOUNT * (distinct + bool(ends) + 1)
     end_chance = (ends + _PSEUDOCOUNT) / (train_tokens + 2 * _PSEUDOCOUNT)
 
+    marginals = _log_marginals("word", _adapted(vocabulary.scores, words, adaptation), vocabulary.scores)
     weights = {
         "known": (F.col("trained") > 0).cast("double"),
         "base": F.log10((F.col("trained") + _PSEUDOCOUNT) / base_total),
-        "adapted": _log10_marginal("word", _adapted(vocabulary.scores, words, adaptation)),
-        "plain": _log10_marginal("word", vocabulary.scores),
+        "adapted": marginals[0] / math.log(10),
+        "plain": marginals[1] / math.log(10),
     }
     table = settle(words.withColumns(weights).select(F.xxhash64("word").alias("key"), "frequency", *weights))
     length_score = F.col("n_words") * math.log10(1 - end_chance) + math.log10(end_chance)
@@ -98,14 +99,17 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return settle(tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("frequency", "trained"))))
 
 
-def _log10_marginal(word: str, scores: Mapping[str, float]) -> Column:
-    @F.arrow_udf("double")
-    def marginal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = Lattice(scores)
+def _log_marginals(word: str, *score_sets: Mapping[str, float]) -> Column:
+    """The word's marginal under each set of scores, all from one Python worker."""
+
+    @F.arrow_udf("array<double>")
+    def marginals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lattices = [Lattice(scores) for scores in score_sets]
         for words in batches:
-            yield pa.array([forward(lattice, SPACE + spelling)[-1] for spelling in words.to_pylist()], pa.float64())
+            found = [[forward(lattice, SPACE + text)[-1] for lattice in lattices] for text in words.to_pylist()]
+            yield pa.array(found, pa.list_(pa.float64()))
 
-    return marginal(word) / math.log(10)
+    return marginals(word)
 
 
 def _adapted(scores: Mapping[str, float], words: DataFrame, adaptation: float) -> Mapping[str, float]:
@@ -115,18 +119,22 @@ def _adapted(scores: Mapping[str, float], words: DataFrame, adaptation: float) -
 
     def expected_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, mirror = Lattice(scores), Lattice({piece[::-1]: score for piece, score in scores.items()})
-        uses = Counter()
+        uses = defaultdict(float)
         for batch in batches:
             for word, count in zip(batch["word"].to_pylist(), batch["trained"].to_pylist(), strict=True):
+                # The word's occurrences flow back from its end, and divide among the pieces that lead to each place.
                 text = SPACE + word
-                before, after = forward(lattice, text), forward(mirror, text[::-1])[::-1]
-                for last, (length, score, piece) in lattice.edges(text):
-                    uses[piece] += count * math.exp(before[last + 1 - length] + score + after[last + 1] - after[0])
-        yield pa.record_batch({"piece": pa.array(list(uses), pa.string()), "uses": pa.array(uses.values(), "double")})
-
-    partial = words.where("trained > 0").mapInArrow(expected_uses, "piece string, uses double")
+                totals, flow = forward(lattice, text)[::-1], [count] + [0.0] * len(text)
+                for last, (length, score, mirrored) in mirror.edges(text[::-1]):
+                    start, end = last + 1, last + 1 - length
+                    share = flow[end] * math.exp(totals[start] + score - totals[end])
+                    flow[start] += share
+                    uses[mirrored] += share
+        yield pa.record_batch([pa.array(list(uses), "string"), pa.array(uses.values(), "double")], ["mirrored", "uses"])
+
+    partial = words.where("trained > 0").mapInArrow(expected_uses, "mirrored string, uses double").dropna()
     # There is at most one row per piece of the vocabulary.
-    used = dict(partial.where("piece IS NOT NULL").groupBy("piece").sum("uses").collect())
+    used = {mirrored[::-1]: uses for mirrored, uses in partial.groupBy("mirrored").sum("uses").collect()}
     total = math.fsum(used.values())
     if not total:
         return scores
