@@ -3,9 +3,13 @@
 Copies collapse into one fingerprint before anything is compared. Two fingerprints within the radius agree on at
 least one of radius + 1 bands of bits, so only those with a band in common meet, in a bit-sliced comparison. It
 gives back one link per fingerprint instead of all close pairs, and connected components join those links up.
+
+The same holds for the bits that still vary inside a bucket, so a crowded bucket is split by bands of those, as often
+as it takes. Neither a huge corpus nor a huge family of near copies therefore makes the work grow with its square.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -20,8 +24,9 @@ from storemetrics.llm.joins import filter_rows, settle, with_totals
 from storemetrics.llm.text import row_key, whole_text
 from storemetrics.operators.graph import connected_components
 
-# A bucket with more fingerprints is cut into slices of about this many, and every two slices meet in a tile.
-SLICE_SIZE = 16_384
+LARGEST_RADIUS = 14
+# A bucket with more fingerprints varies in more bits than any radius, so it can always be split.
+BUCKET_SIZE = 2**LARGEST_RADIUS
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -60,32 +65,57 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Pairs of the distinct `fingerprints` that connect exactly those which steps within `radius` connect."""
-    if not 0 <= radius < 64:
-        raise ValueError("the radius must be between 0 and 63")
-    cuts = [64 * band // (radius + 1) for band in range(radius + 2)]
-    masks = np.array([2**high - 2**low for low, high in pairwise(cuts)], np.uint64).view(np.int64).tolist()
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    members = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_SIZE).alias("slices")).where("slices > 1")
-    tiles = (
-        with_totals(members, crowded, "bucket")
-        .fillna({"slices": 1})
-        .selectExpr("*", "pmod(xxhash64(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-        .groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.collect_list("fingerprint").alias("tile"))
-        .where("size(tile) > 1")
-    )
-    at_once = 4 * SLICE_SIZE
+    buckets = bucket_members(fingerprints, radius).groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
+    at_once = 4 * BUCKET_SIZE
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["tile"].value_lengths().to_numpy()
+            sizes = batch["members"].value_lengths().to_numpy()
             for part in even_slices(sizes, at_once):
-                prints = batch["tile"][part].flatten().to_numpy()
+                prints = batch["members"][part].flatten().to_numpy()
                 roots = prints[lowest_linked(prints.view(np.uint64), sizes[part], radius)]
                 yield pa.record_batch({"fingerprint": prints[prints != roots], "linked": roots[prints != roots]})
 
-    return tiles.select("tile").mapInArrow(compare, "fingerprint bigint, linked bigint")
+    return buckets.where("size(members) > 1").select("members").mapInArrow(compare, "fingerprint bigint, linked bigint")
+
+
+def bucket_members(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, bucket), such that any two of the distinct `fingerprints` within `radius` share a bucket.
+
+    No bucket holds more than `BUCKET_SIZE`. With a radius of 2 that takes at most three splits after the first,
+    whatever the fingerprints are.
+    """
+    if not 0 <= radius <= LARGEST_RADIUS:
+        raise ValueError(f"the radius must be between 0 and {LARGEST_RADIUS}")
+    cuts = [64 * band // (radius + 1) for band in range(radius + 2)]
+    bands = np.array([2**high - 2**low for low, high in pairwise(cuts)], np.uint64).view(np.int64)
+    members = _split(fingerprints.select("fingerprint", F.lit(0).alias("bucket"), F.lit(bands).alias("bands")))
+    small_enough = []
+    while not (crowded := _crowded(members, radius)).isEmpty():
+        marked = settle(with_totals(members, crowded, "bucket"))
+        small_enough.append(marked.where("bands IS NULL").drop("bands"))
+        members = _split(marked.where("bands IS NOT NULL"))
+    return reduce(DataFrame.unionByName, small_enough, members)
+
+
+def _split(members: DataFrame) -> DataFrame:
+    """Move each fingerprint into one new bucket for each of its bucket's `bands`, with those that agree on it."""
+    banded = members.select("fingerprint", "bucket", F.explode("bands").alias("band"))
+    return banded.selectExpr("fingerprint", "xxhash64(bucket, band, fingerprint & band) AS bucket")
+
+
+def _crowded(members: DataFrame, radius: int) -> DataFrame:
+    """(bucket, bands) of the buckets that are too large: masks that cut their varying bits into radius + 1 runs."""
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    in_band = f"filter(bits, (bit, place) -> place * {radius + 1} DIV size(bits) = band)"
+    mask = f"aggregate({in_band}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return settle(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), varying)
+        .where(f"size > {BUCKET_SIZE} AND bit_count(varying) > {radius}")
+        .withColumn("bits", F.expr("filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"))
+        .selectExpr("bucket", f"transform(sequence(0, {radius}), band -> {mask}) AS bands")
+    )
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:

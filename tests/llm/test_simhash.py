@@ -6,7 +6,7 @@ import pytest
 
 from storemetrics.llm import simhash
 from storemetrics.llm.bit_slices import bit_planes, close_pairs
-from storemetrics.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from storemetrics.llm.simhash import bucket_members, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from storemetrics.operators.graph import connected_components
 from storemetrics.session import local_rows
 from tests.llm import brute_force
@@ -38,14 +38,32 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_group(radiu
     assert found == [(i, j) for i, j in pairs if group[i] == group[j] and (prints[i] ^ prints[j]).bit_count() <= radius]
 
 
-def test_crowded_buckets_are_tiled_without_losing_a_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(simhash, "SLICE_SIZE", 16)
+def test_crowded_buckets_are_split_without_losing_a_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET_SIZE", 16)
     prints = set(wandering_fingerprints(300, bits=18) + wandering_fingerprints(200, bits=63))
     links = link_fingerprints(local_rows(spark, [(value,) for value in prints], "fingerprint bigint"), 2)
     alone = {value: value for value in prints}
     assert alone | dict(rows(connected_components(links))) == brute_force.components(alone, 2)
 
 
+@pytest.mark.parametrize("radius", [1, 3])
+def test_a_dense_family_ends_in_small_buckets_that_hold_all_its_close_pairs(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "BUCKET_SIZE", 64)
+    # Every value of the nine highest bits, the sign among them.
+    prints = [value << 55 for value in range(-256, 256)]
+    members = bucket_members(local_rows(spark, [(value,) for value in prints], "fingerprint bigint"), radius)
+    buckets = [sorted(found) for _, found in members.groupBy("bucket").agg({"fingerprint": "collect_list"}).collect()]
+    assert max(map(len, buckets)) <= 64
+    close = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= radius}
+    assert close <= {pair for bucket in buckets for pair in combinations(bucket, 2)}
+
+
+@pytest.mark.parametrize("radius", [-1, simhash.LARGEST_RADIUS + 1])
+def test_a_radius_out_of_range_is_refused(spark, radius):
+    with pytest.raises(ValueError, match="radius"):
+        link_fingerprints(local_rows(spark, [], "fingerprint bigint"), radius)
+
+
 def test_repeated_rows_and_null_ids_link_like_any_other(spark):
     text = prose(1, 3000)
     docs = [(5, text), (5, text), (None, text.upper()), (9, f"{text} more"), (None, "alone"), (7, None), (8, " ")]
