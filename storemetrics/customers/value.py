@@ -15,14 +15,16 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored customer's activity, revenue, days since their last order and revenue rank in their city.
 
     A city can hold a third of all customers, so ranks come from running counts over its distinct revenues
-    and not from a window over its customers.
+    and not from a window over its customers. Its non-buyers all share one revenue, so customers fetch their rank
+    in lanes, and each rank is copied into just the lanes that ask for it.
     """
     shop = Shop(spark, data_dir)
     totals = materialize(_totals(shop))
-    customers = totals.where("city IS NOT NULL")
-    levels = customers.groupBy("city", "revenue").count()
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    customers = totals.where("city IS NOT NULL").withColumn("lane", F.pmod(F.xxhash64("customer_id"), F.lit(lanes)))
+    levels = customers.groupBy("city", "revenue").agg(F.count("*").alias("count"), F.collect_set("lane").alias("lanes"))
     ranks = with_earlier(levels, [F.desc("revenue")], by=["city"], sums={"ahead": F.col("count")})
-    return customers.join(ranks, ["city", "revenue"]).select(
+    return customers.join(ranks.withColumn("lane", F.explode("lanes")), ["city", "revenue", "lane"]).select(
         "customer_id",
         "city",
         "views",

@@ -62,6 +62,11 @@ def test_ordinary_customers_sessions_take_one_shuffle(spark, small_shop, plan_of
     assert plan_of(JOBS["browsing_sessions"](spark, small_shop)).count("Exchange") == 1
 
 
+def test_a_citys_non_buyers_fetch_their_rank_in_several_tasks(spark, small_shop, plan_of):
+    plan = plan_of(JOBS["customer_value"](spark, small_shop))
+    assert re.search(r"SortMergeJoin \[city#\d+, revenue#\d+, lane#", plan)
+
+
 def test_a_huge_order_and_a_bestseller_are_split(spark, plan_of, configure):
     configure(
         {
