@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import ratio
-from storemetrics.operators.constraints import Rule, fits_type, occurrences, violations, with_parent
+from storemetrics.operators.constraints import Rule, fits_type, occurrences, violations, with_dangling_ids
 from storemetrics.plans.sales import basket_lines
 from storemetrics.quality.rules import basket_rules, customer_rules, item_rules, product_rules, view_rules
 from storemetrics.sources.shop import Shop
@@ -34,11 +34,12 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer or product id in a view, basket or basket item that isn't stored. Null passes."""
     shop = Shop(spark, data_dir)
-    views = with_parent(shop.read(VIEW_FEED), "customer_id", shop.customers)
+    views, baskets, items = shop.read(VIEW_FEED), shop.read(BASKET_FEED), _items(shop)
+    customers, products = {"customer_id": shop.customers}, {"product_id": shop.products}
     checks = [
-        (VIEW_FEED, with_parent(views, "product_id", shop.products), view_rules()),
-        (BASKET_FEED, with_parent(shop.read(BASKET_FEED), "customer_id", shop.customers), basket_rules()),
-        (BASKET_FEED, with_parent(_items(shop), "product_id", shop.products), item_rules()),
+        (VIEW_FEED, with_dangling_ids(views, views, customers | products), view_rules()),
+        (BASKET_FEED, with_dangling_ids(baskets, baskets, customers), basket_rules()),
+        (BASKET_FEED, with_dangling_ids(items, items, products), item_rules()),
     ]
     return _report(checks, {"foreign_key"}).selectExpr(
         "table_name", "row_key", "item_no", "column_name", "found AS missing_id", "rule"
