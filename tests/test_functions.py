@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import clamp_price, fixed_point, trend_label
+from storemetrics.functions.text import product_label
 from storemetrics.operators.calendar import Days, parse_date
 from storemetrics.operators.constraints import apply_defaults, count_violations, max_length, not_null
 from storemetrics.reports.weeks import Weeks
@@ -21,6 +22,14 @@ def evaluate(spark, values, data_type, *expressions):
     return local_rows(spark, [(value,) for value in values], f"x {data_type}").select(*expressions).collect()
 
 
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_product_labels_are_the_same_under_either_case_mapping(spark, configure, icu):
+    configure({"spark.sql.icu.caseMappings.enabled": icu})
+    spelt = {"mAX pro": "B c Max pro", "ёЛКА": "B c Ёлка", "éCLAIR": "B c Éclair", "οδΟΣ": "B c Οδος", "": "B c "}
+    labels = evaluate(spark, [*spelt, None], "string", product_label(F.lit("B"), F.lit("c"), F.col("x")))
+    assert [label for (label,) in labels] == [*spelt.values(), None]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.floats(0, 1e18) | near_ties, min_size=100, max_size=200))
 @example([0.0, 0.5, 1.5, 2.5, 0.125, 2.675, 0.05, 0.005, 0.0005, 0.00005, 1.99999, 999.9996, 12345678901234.57])
