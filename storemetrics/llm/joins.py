@@ -18,12 +18,14 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of several such steps then needs the executor disk of its largest step, not of all of them together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    # Only the caller that turns the setting on touches it again, so steps that overlap can't leave it on.
+    if settings.get(_RELEASE_SHUFFLES).lower() == "true":
+        return materialize(rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
