@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storemetrics.llm.batches import classify, code_points, measure_texts, rows_from_texts
 from storemetrics.llm.joins import filter_rows, settle, with_totals
 from storemetrics.llm.samples import sample_per_language
-from storemetrics.llm.text import row_key, whole_text
+from storemetrics.llm.text import ascii_lower, row_key, whole_text
 from storemetrics.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 
 # The language tag for a text in none of the model's languages.
@@ -135,7 +135,7 @@ def drop_unidentified(docs: DataFrame, model: TextModel, min_confidence: float =
 
 
 def _primary_tag(column: str) -> Column:
-    return F.nullif(F.regexp_extract(F.lower(F.col(column).cast("string")), r"[^\s_-]+", 0), F.lit(""))
+    return F.nullif(F.regexp_extract(ascii_lower(F.col(column).cast("string")), r"[^\s_-]+", 0), F.lit(""))
 
 
 def _normalized(rows: DataFrame, name: str, weights: Column) -> DataFrame:

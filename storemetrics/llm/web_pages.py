@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storemetrics.llm.text import ascii_lower
+
 # What a reader doesn't see, or sees on every page of a site: comments, these elements, tags and entities.
 _NOT_CONTENT = (
     r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)(?=[\s>]).*?(?:</\1\s*>|\z)|<[a-z/!?][^<>]*+>|&#?\w{1,32};"
@@ -28,8 +30,8 @@ def declared_language(html: Column) -> Column:
 
 
 def host_of(url: Column) -> Column:
-    """The lower-cased host of an address, without user, port and final dot; null if there is none."""
-    return F.rtrim(_match(F.lower(url), _HOST), F.lit("."))
+    """An address's host with A to Z in lower case, without user, port and final dot; null if there is none."""
+    return F.rtrim(_match(ascii_lower(url), _HOST), F.lit("."))
 
 
 def suffix_of(host: Column) -> Column:
