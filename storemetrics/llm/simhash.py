@@ -34,8 +34,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Shingles are `shingle_words` consecutive words, with A to Z in lower case, or all the words of a shorter text.
     A fingerprint has the bits that are set in the XXH64 of over half the shingles, and links to all that differ
-    in at most `radius` bits. Texts without words have the fingerprint 0, which links like any other. Rows without
-    an id link too, and a component that has only such rows has a null id.
+    in at most `radius` bits, which may be up to `LARGEST_RADIUS`. Texts without words have the fingerprint 0, which
+    links like any other. Rows without an id link too, and a component that has only such rows has a null id.
     """
     grouped = _grouped(docs, shingle_words, radius)
     return grouped.selectExpr("row.doc_id", "fingerprint", "keeper.doc_id AS component_id")
