@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from storemetrics.dashboards.users import USER_WINDOWS
 from storemetrics.functions.figures import money_sum, zero_if_null
+from storemetrics.operators.skew import heavy_values, join_in_lanes
 from storemetrics.operators.trailing import trailing_distinct
-from storemetrics.plans.activity import customer_days, events, with_city
+from storemetrics.plans.activity import customer_days, events
 from storemetrics.plans.catalogue import product_events, with_name
 from storemetrics.plans.kpis import conversion_pct, measure_days
 from storemetrics.plans.sales import sold_items
@@ -49,14 +50,20 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def dashboard_tables(shop: Shop) -> dict[Table, DataFrame]:
     """The rows of the dashboards' two tables, each from one pass over the views."""
-    return {DEMAND: _demand(shop), DAILY: _daily(shop)}
+    active = materialize(customer_days(events(shop.views, shop.orders)))
+    return {DEMAND: _demand(shop, active), DAILY: _daily(shop, active)}
+
 
+def _demand(shop: Shop, active: DataFrame) -> DataFrame:
+    """The names are looked up last, when the facts are already reduced to a few rows per day and city.
 
-def _demand(shop: Shop) -> DataFrame:
-    """The names are looked up last, when the facts are already reduced to a few rows per day and city."""
+    The `active` customers' days tell which accounts, the anonymous one included, are too busy for a single task.
+    """
+    busy = heavy_values(active, "customer_id", F.col("views") + F.col("orders"))
+    cities = shop.customers.select(F.col("id").alias("customer_id"), "city")
     totals = F.sum("views").alias("views"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue")
     by_ids = (
-        with_city(product_events(shop), shop.customers, "left")
+        join_in_lanes(product_events(shop), cities, "customer_id", busy)
         .join(shop.products.withColumnRenamed("id", "product_id"), "product_id")
         .withColumn("revenue", F.when(F.col("units") != 0, F.col("units") * F.col("price")))
         .groupBy("date", "city", "category_id", "brand_id")
@@ -66,8 +73,7 @@ def _demand(shop: Shop) -> DataFrame:
     return named.groupBy(*DEMAND.key).agg(*totals).withColumn("day", F.col("date"))
 
 
-def _daily(shop: Shop) -> DataFrame:
-    active = materialize(customer_days(events(shop.views, shop.orders)))
+def _daily(shop: Shop, active: DataFrame) -> DataFrame:
     users = trailing_distinct(active, "customer_id", USER_WINDOWS)
     kpis = measure_days(active, sold_items(shop.orders, shop.items, shop.products))
     totals = ("views", "orders", "revenue")

@@ -16,13 +16,31 @@ def hot_values(rows: DataFrame, column: str) -> list:
     So there are fewer than twice as many as partitions. They are estimated from a sample, which is
     enough because they only choose between two ways to the same result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(column).sample(_SAMPLED_SHARE, seed=0).groupBy(column).count()
-    average = counts.agg(F.sum("count") / partitions).scalar()
-    hot = counts.where(F.col("count") > F.greatest(average / 2, F.lit(_HARMLESS_ROWS * _SAMPLED_SHARE)))
+    return heavy_values(rows.select(column).sample(_SAMPLED_SHARE, seed=0), column, F.lit(1 / _SAMPLED_SHARE))
+
+
+def heavy_values(summary: DataFrame, column: str, weight: Column) -> list:
+    """The `hot_values` of a table, from a `summary` in which each row stands for `weight` of its rows."""
+    counts = summary.groupBy(column).agg(F.sum(weight).alias("count"))
+    average = counts.agg(F.sum("count") / _partitions(summary)).scalar()
+    hot = counts.where(F.col("count") > F.greatest(average / 2, F.lit(_HARMLESS_ROWS)))
     return [row[column] for row in hot.collect()]
 
 
+def join_in_lanes(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Left-join `lookup`, one row per `key`, with the rows of each `hot` key spread over all shuffle partitions.
+
+    Such a row's lane is the partition that it comes from, which spreads exact copies too and stays the same when a
+    lost task is run again. The key's row of `lookup` is repeated for each lane.
+    """
+    if not hot:
+        return rows.join(lookup, key, "left")
+    lanes = F.when(is_among(key, hot), _partitions(rows)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [key, "_lane"], "left").drop("_lane")
+
+
 def is_among(column: str, values: Sequence) -> Column:
     """Like `isin`, but null matches null and the answer is never null, so that its negation is the rest."""
     listed = F.col(column).isin([value for value in values if value is not None])
@@ -36,3 +54,7 @@ def for_skewed_join(totals: DataFrame) -> DataFrame:
     aggregation by the join key would run inside the join's stage; rebalancing ends its stage first.
     """
     return totals.hint("rebalance")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

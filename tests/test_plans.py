@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from storemetrics.jobs import JOBS
 from storemetrics.operators import skew
@@ -96,13 +97,32 @@ def test_hot_values_are_those_with_a_large_share(spark):
     assert skew.hot_values(keys.limit(1000), "key") == []
 
 
+def test_lanes_spread_copies_of_a_hot_key_and_of_null_and_change_no_row(spark, many_tasks):
+    keys = spark.range(90_000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    lookup = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+    hot = skew.heavy_values(keys.groupBy("key").count(), "key", F.col("count"))
+    joined = skew.join_in_lanes(keys, lookup, "key", hot)
+
+    assert set(hot) == {7, None}
+    assert rows(joined) == rows(keys.join(lookup, "key", "left"))
+    assert max(rows(joined.groupBy("key", F.spark_partition_id()).count(), "count")) <= (15_000,)
+
+
 def treat_small_groups_as_hot(monkeypatch):
     monkeypatch.setattr(skew, "_HARMLESS_ROWS", 0)
     monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
 
 
 @pytest.mark.parametrize(
-    "name", ["browsing_sessions", "order_view_attribution", "customer_value", "product_revenue_shares", "load_orders"]
+    "name",
+    [
+        "browsing_sessions",
+        "order_view_attribution",
+        "customer_value",
+        "product_revenue_shares",
+        "load_orders",
+        "dashboard_refresh",
+    ],
 )
 def test_splitting_groups_across_tasks_changes_no_result(spark, odd_shop, many_tasks, monkeypatch, name):
     treat_small_groups_as_hot(monkeypatch)
