@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemetrics.llm.text import row_key
-from storemetrics.operators.skew import hot_values, is_among
+from storemetrics.operators.skew import hot_values, join_in_lanes
 from storemetrics.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
@@ -38,14 +38,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 def with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Left-join `totals`, one row per `key`, to rows of which a single key may hold any share.
 
-    Small totals are broadcast. Of large ones only the few hot keys are, and the other keys meet in a shuffle.
+    Small totals are broadcast. Large ones meet the rows in a shuffle, in which each hot key is spread over lanes.
     """
     totals = settle(totals)
     if fits_broadcast(totals):
         return rows.join(F.broadcast(totals), key, "left")
-    hot = is_among(key, hot_values(rows, key))
-    ordinary = rows.where(~hot).join(totals, key, "left")
-    return ordinary.union(rows.where(hot).join(F.broadcast(totals.where(hot)), key, "left"))
+    return join_in_lanes(rows, totals, key, hot_values(rows, key))
 
 
 def filter_rows(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
