@@ -2,8 +2,11 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k-gram and keeps the lowest hash of each sliding
 window. The choice depends on nothing but the window's words, so two texts that share a window keep the same k-gram
-of it. Joining the kept fingerprints therefore finds every shared window, and extending each hit word by word
-confirms it: no result rests on a hash.
+of it. Joining the kept fingerprints therefore finds every shared window.
+
+Each hit is then extended, in both directions, as far as the benchmark's passages reach around that fingerprint, and
+looked up by its words. So no result rests on a hash, and a stock phrase that many items and many documents share
+costs a few lookups per occurrence instead of one comparison per pair.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storemetrics.llm.joins import filter_rows, fits_broadcast, settle
+from storemetrics.llm.joins import filter_rows, fits_broadcast, settle, with_totals
 from storemetrics.llm.text import ascii_lower, row_key, whole_text
 
 # Runs of digits, lower-case letters and anything beyond ASCII, so that punctuation and layout hide no passage.
@@ -32,8 +35,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     hits = _hits(docs, benchmark, window, gram).groupBy("row").agg(
         F.max("n_words").alias("n_words"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit"),
-        F.sort_array(F.collect_set(F.when(F.isnotnull("places"), F.col("item_id")))).alias("item_ids"),
+        _union("places").alias("hit"),
+        _union("item_ids").alias("item_ids"),
     )
     starts = "filter(hit, (place, i) -> NOT get(hit, i - 1) <=> place - 1)"
     ends = "filter(hit, (place, i) -> NOT get(hit, i + 1) <=> place + 1)"
@@ -79,52 +82,73 @@ def _starts(array: str, length: int) -> str:
     return f"if(size({array}) < {length}, array(), sequence(0, size({array}) - {length}))"
 
 
+def _union(arrays: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0).alias("words")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """(row, n_words, item_id, places): at least one row per document, with the word places of each confirmed hit."""
+    """(row, n_words, item_ids, places): at least one row per document, with the word places of each passage in it."""
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be positive")
     gram = min(gram, window)
-    reach = window - gram
-    items = benchmark.select("item_id", _words()).withColumn("needed", F.least(F.size("words"), F.lit(window)))
-    lengths = sorted(length for (length,) in items.select("needed").distinct().collect() if length)
+    passages = _passages(benchmark, window)
+    lengths = sorted(length for (length,) in passages.select("needed").distinct().collect())
     # Short items narrow the sliding window, and those below a k-gram are their own fingerprint.
     guarantee = min((length for length in lengths if length >= gram), default=window)
     winnowing = _Winnowing(gram, guarantee, [length for length in lengths if length < gram])
 
-    around = ", ".join(f"get(words, place + {step})" for step in range(-reach, window))
-    index = settle(
-        winnowing.fingerprints(items)
-        .where(f"length = least(needed, {gram})")
-        .selectExpr("fingerprint", "needed", f"array({around}) AS around", "item_id")
-        .distinct()
+    inside = "start >= 0 AND start + needed <= size(words)"
+    extended = (
+        _met(docs, _index(passages, winnowing), winnowing)
+        .select("row", "words", "place", F.inline_outer("reaches"))
+        .withColumn("start", F.col("place") - F.col("lead"))
+        .withColumn("passage", F.expr(f"if({inside}, array_join(slice(words, start + 1, needed), ' '), NULL)"))
+        .selectExpr("row", "bigint(size(words)) AS n_words", "start", "needed", "passage")
+    )
+    holders = passages.groupBy(F.array_join("words", " ").alias("passage")).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
+    places = "if(item_ids IS NULL, NULL, sequence(start, start + needed - 1)) AS places"
+    return with_totals(extended, holders, "passage").selectExpr("row", "n_words", "item_ids", places)
+
+
+def _passages(benchmark: DataFrame, window: int) -> DataFrame:
+    """(item_id, needed, words): each item's passages, and how many words they have."""
+    return (
+        benchmark.select("item_id", _words())
+        .where("size(words) > 0")
+        .withColumn("needed", F.least(F.size("words"), F.lit(window)))
+        .withColumn("start", F.expr("explode(sequence(0, size(words) - needed))"))
+        .selectExpr("item_id", "needed", "slice(words, start + 1, needed) AS words")
+    )
+
+
+def _index(passages: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """Each fingerprint that is the first of some passage, once, with the `reaches` of all such passages.
+
+    A reach is a passage's `lead`, its words before the fingerprint, and its length. Both are at most a window, so a
+    fingerprint has only a few reaches however many items share it.
+    """
+    return settle(
+        winnowing.fingerprints(passages)
+        .where(f"if(needed < {winnowing.gram}, length = needed, number = 0)")
+        .groupBy("fingerprint")
+        .agg(F.collect_set(F.struct(F.col("place").alias("lead"), "needed")).alias("reaches"))
+    )
+
+
+def _met(docs: DataFrame, index: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """Each document's `row` and `words`, at least once, with the `place` and `reaches` of each hit in the index."""
     texts = docs.select(row_key(docs).alias("row"), "text")
     prints = winnowing.fingerprints(texts.select("row", _words()))
     if fits_broadcast(index):
         # Each document meets the index where it is read. Its first row stays in any case, to report its length.
-        met = prints.join(F.broadcast(index), "fingerprint", "left").where("needed IS NOT NULL OR nvl(number, 0) = 0")
-    else:
-        found = prints.join(index, "fingerprint").select("row", "place", "needed", "around", "item_id")
-        met = texts.select("row", _words()).join(found, "row", "left")
-
-    return met.select(
-        "row",
-        F.size("words").cast("bigint").alias("n_words"),
-        "item_id",
-        "needed",
-        (F.col("place") - _agreeing(range(-1, -reach - 1, -1), reach)).alias("start"),
-        (F.col("place") + _agreeing(range(window), reach)).alias("stop"),
-    ).selectExpr("row", "n_words", "item_id", "if(stop - start >= needed, sequence(start, stop - 1), NULL) AS places")
-
-
-def _agreeing(steps: range, reach: int) -> Column:
-    """For how many of these `steps` away from a hit the document's words and the item's go on agreeing."""
-    differences = (
-        F.expr(f"if(get(words, place + {step}) = around[{reach + step}], NULL, {agreed})")
-        for agreed, step in enumerate(steps)
-    )
-    return F.coalesce(*differences, F.lit(len(steps)))
+        return prints.join(F.broadcast(index), "fingerprint", "left").where("reaches IS NOT NULL OR nvl(number, 0) = 0")
+    found = with_totals(settle(prints.select("row", "place", "fingerprint")), index, "fingerprint")
+    hits = found.dropna(subset="reaches").groupBy("row").agg(F.collect_set(F.struct("place", "reaches")).alias("hits"))
+    met = texts.dropDuplicates(["row"]).join(hits, "row", "left").select("row", _words(), "hits")
+    return met.select("row", "words", F.inline_outer("hits"))

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from storemetrics.llm import decontamination
 from storemetrics.llm.decontamination import drop_contaminated, find_contamination
 from storemetrics.llm.tables import BENCHMARK
+from storemetrics.operators import skew
 from storemetrics.session import local_rows
 from tests.llm.brute_force import places_of, windows
 from tests.llm.corpora import frame, with_clashing_columns
@@ -50,6 +52,24 @@ def test_odd_rows_on_both_sides(spark):
     assert rows(clean, "doc_id", "text") == [(1, "été 2 2"), (2, None), (2, None)]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_stock_phrase_and_repeated_rows_make_no_pairs(spark, request, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(skew, "_HARMLESS_ROWS", 0)
+    phrase = "which of the following statements is the most likely"
+    items = [(n, f"{phrase} answer{n}") for n in range(300)]
+    clean, leaks = [(n, f"{phrase} guess{n}") for n in range(200)], [(900, f"so {items[7][1]}")] * 100
+    docs, benchmark = frame(spark, clean + leaks), local_rows(spark, items, BENCHMARK.ddl)
+
+    hits = decontamination._hits(docs, benchmark, window=10, gram=5)
+    found = rows(hits, "row.doc_id", "item_ids", "places")
+    assert len(found) <= 10 * len(clean + leaks)
+    assert {(doc_id, *item_ids, places[0], places[-1]) for doc_id, item_ids, places in found if places} == {
+        (900, 7, 1, 10)
+    }
+
+
 def test_each_text_is_split_once_and_never_leaves_the_jvm(spark, sample_corpus):
     docs, benchmark = (spark.read.parquet(f"{sample_corpus}/{name}.parquet") for name in ("documents", "benchmark"))
     plan = find_contamination(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
