@@ -6,6 +6,7 @@ enough to hash a short anchor at the cover positions: copies of a window always
 
 Only the anchors that several documents share are extended, in both directions, to the windows around them. These
 windows are grouped by content instead of being compared in pairs, so a passage costs in proportion to its copies.
+A document sends out each anchor or window once, however often it repeats it, and finds the repeats itself afterwards.
 """
 
 from collections.abc import Sequence
@@ -66,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, cover: Differenc
 
     def cut(chunk: pa.RecordBatch) -> list:
         words = Tokens.words(chunk["text"])
-        gone = covered(_listed_words(chunk, words), window, len(words.codes))
+        gone = covered(_listed_starts(chunk, words, words.hashes(), window), window, len(words.codes))
         kept = as_lists(words.distinct.take(words.codes[~gone]), words.owners[~gone], len(chunk))
         return [words.sizes, words.count(gone), _stretches(words, gone), pc.binary_join(kept, " ")]
 
@@ -94,8 +95,9 @@ def _repeated_windows(anchored: DataFrame, length: int, period: int) -> DataFram
 
     def windows(chunk: pa.RecordBatch) -> list[np.ndarray]:
         words = Tokens.words(chunk["text"])
-        holds_anchor = covered(_listed_words(chunk, words) - period + 1, period, len(words.codes))
-        starts, hashes = np.flatnonzero(holds_anchor & words.starts_window(length)), words.hashes()
+        hashes = words.hashes()
+        anchors = _listed_starts(chunk, words, hashes, length - period + 1)
+        starts = np.flatnonzero(covered(anchors - period + 1, period, len(hashes)) & words.starts_window(length))
         return _occurrences(chunk, words, starts, [window_hashes(hashes, starts, length, seed) for seed in (1, 2)])
 
     in_order = anchored.sortWithinPartitions(*_DOCUMENT)
@@ -104,7 +106,7 @@ def _repeated_windows(anchored: DataFrame, length: int, period: int) -> DataFram
 
 
 def _occurrences(chunk: pa.RecordBatch, words: Tokens, starts: np.ndarray, keys: Sequence[np.ndarray]) -> list:
-    """The keys and places of a chunk's windows, salted so that no key is hot.
+    """The keys of a chunk's windows with their first place in each document, salted so that no key is hot.
 
     Only the chunk's lowest id with a key sends it out to meet other chunks. If the chunk has it under more ids,
     they all meet among themselves, under the key salted with that lowest id.
@@ -119,7 +121,10 @@ def _occurrences(chunk: pa.RecordBatch, words: Tokens, starts: np.ndarray, keys:
     groups[order] = np.cumsum(begins) - 1
     lowest, highest = (pick.reduceat(ids[order], np.flatnonzero(begins))[groups] for pick in (np.minimum, np.maximum))
 
-    delegates, local = np.flatnonzero(ids == lowest), np.flatnonzero(lowest < highest)
+    # Repeated rows lie next to each other and count as one document.
+    documents = np.cumsum((ids != np.roll(ids, 1)) | (variants != np.roll(variants, 1)))
+    _, firsts = np.unique(documents << 32 | groups, return_index=True)
+    delegates, local = firsts[(ids == lowest)[firsts]], firsts[(lowest < highest)[firsts]]
     salt = lowest[local].view(np.uint64)
     salted = [np.concatenate([key[delegates], extend_hash(key[local], salt)]).view(np.int64) for key in keys]
     sent = np.concatenate([delegates, local])
@@ -131,10 +136,16 @@ def _positions(found: DataFrame, wanted: Column) -> DataFrame:
     return settle(chosen.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("position")).alias("positions")))
 
 
-def _listed_words(chunk: pa.RecordBatch, words: Tokens) -> np.ndarray:
-    """Where the documents' `positions` lie among all the chunk's words."""
-    listed = chunk["positions"].value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.cumsum(words.sizes) - words.sizes, listed) + chunk["positions"].flatten().to_numpy()
+def _listed_starts(chunk: pa.RecordBatch, words: Tokens, hashes: np.ndarray, length: int) -> np.ndarray:
+    """Where, among all the chunk's words, a document has the same `length` words as at one of its `positions`."""
+    counts = chunk["positions"].value_lengths().fill_null(0).to_numpy()
+    listed = np.repeat(np.cumsum(words.sizes) - words.sizes, counts) + chunk["positions"].flatten().to_numpy()
+    starts = np.flatnonzero((counts > 0)[words.owners] & words.starts_window(length))
+    for seed in (1, 2):
+        keys = window_hashes(hashes, starts, length, 2 * words.owners[starts] + seed)
+        same = pc.is_in(keys, pa.array(keys[np.isin(starts, listed)]))
+        starts = starts[same.to_numpy(zero_copy_only=False)]
+    return starts
 
 
 def _stretches(words: Tokens, chosen: np.ndarray) -> pa.ListArray:
