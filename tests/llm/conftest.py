@@ -5,6 +5,7 @@ import pytest
 
 from storemetrics.llm import count_join, joins
 from storemetrics.llm.vocabulary import load_vocabulary
+from storemetrics.operators import skew
 from tests.llm.corpora import odd_corpus_tables, write_corpus
 
 
@@ -31,6 +32,8 @@ def vocabulary():
 
 @pytest.fixture
 def as_if_large(monkeypatch, many_tasks):
-    """Take the paths of a large corpus: nothing fits a broadcast, and hardly a key stays inside the tasks."""
+    """Take a large corpus's paths: nothing fits a broadcast, common keys are hot, and few stay inside the tasks."""
+    monkeypatch.setattr(skew, "_HARMLESS_ROWS", 0)
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(count_join, "RESIDENT_KEYS", 20)

@@ -5,7 +5,6 @@ import pytest
 from storemetrics.llm import decontamination
 from storemetrics.llm.decontamination import drop_contaminated, find_contamination
 from storemetrics.llm.tables import BENCHMARK
-from storemetrics.operators import skew
 from storemetrics.session import local_rows
 from tests.llm.brute_force import places_of, windows
 from tests.llm.corpora import frame, with_clashing_columns
@@ -53,10 +52,9 @@ def test_odd_rows_on_both_sides(spark):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_a_stock_phrase_and_repeated_rows_make_no_pairs(spark, request, monkeypatch, large):
+def test_a_stock_phrase_and_repeated_rows_make_no_pairs(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
-        monkeypatch.setattr(skew, "_HARMLESS_ROWS", 0)
     phrase = "which of the following statements is the most likely"
     items = [(n, f"{phrase} answer{n}") for n in range(300)]
     clean, leaks = [(n, f"{phrase} guess{n}") for n in range(200)], [(900, f"so {items[7][1]}")] * 100
