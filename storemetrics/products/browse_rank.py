@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.operators.graph import page_rank
 from storemetrics.operators.ordering import with_earlier
-from storemetrics.operators.skew import hot_values
+from storemetrics.operators.skew import hot_values, spread_by
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
@@ -24,10 +24,11 @@ def _moves(views: DataFrame, products: DataFrame) -> DataFrame:
     kept = known.join(products, "product_id", "left_semi").selectExpr(
         "customer_id", "date(view_timestamp) AS date", "view_timestamp", "id", "product_id"
     )
+    trail = ["customer_id", "date"]
     steps = with_earlier(
-        kept,
+        spread_by(kept, trail, views.count()),
         order=["view_timestamp", "id"],
-        by=["customer_id", "date"],
+        by=trail,
         latest={"source": F.col("product_id")},
         hot=hot_values(known, "customer_id"),
     )

@@ -60,6 +60,20 @@ def test_page_rank_beyond_broadcast_size_with_a_hub_a_trap_and_dead_ends(spark,
     assert scores == pytest.approx(exact_page_rank(range(25), weights), rel=1e-3)
 
 
+def test_a_page_rank_step_shuffles_a_few_rows_per_node_however_many_edges(spark, monkeypatch, configure, many_tasks):
+    configure({"spark.sql.shuffle.partitions": "24"})
+    monkeypatch.setattr(graph, "_BROADCAST_NODES", 10)
+    monkeypatch.setattr(graph, "_EDGES_PER_LANE", 1000)
+    step, joined = graph._step, []
+    monkeypatch.setattr(graph, "_step", lambda flows, damping: joined.append(flows) or step(flows, damping))
+    edges = spark.range(90 * 90).selectExpr("id DIV 90 AS source", "id % 90 AS target", "1L AS weight")
+
+    scores = [score for (score,) in rows(graph.page_rank(spark.range(90), edges), "score")]
+    assert scores == pytest.approx([1 / 90] * 90)
+    partial_sums = set(rows(joined[0].select(F.spark_partition_id(), "target")))
+    assert len(partial_sums) <= 3 * 90
+
+
 def test_browse_rank_follows_each_days_moves(spark, odd_shop):
     tables = odd_shop_tables()
     products = sorted(row[0] for row in tables["products"])
