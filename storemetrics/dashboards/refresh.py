@@ -60,10 +60,11 @@ def _demand(shop: Shop, active: DataFrame) -> DataFrame:
     The `active` customers' days tell which accounts, the anonymous one included, are too busy for a single task.
     """
     busy = heavy_values(active, "customer_id", F.col("views") + F.col("orders"))
+    size = shop.views.count() + shop.items.count()
     cities = shop.customers.select(F.col("id").alias("customer_id"), "city")
     totals = F.sum("views").alias("views"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue")
     by_ids = (
-        join_in_lanes(product_events(shop), cities, "customer_id", busy)
+        join_in_lanes(product_events(shop), cities, "customer_id", busy, size)
         .join(shop.products.withColumnRenamed("id", "product_id"), "product_id")
         .withColumn("revenue", F.when(F.col("units") != 0, F.col("units") * F.col("price")))
         .groupBy("date", "city", "category_id", "brand_id")
