@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.dates import time_slot
-from storemetrics.operators.skew import hot_values, is_among
+from storemetrics.operators.skew import hot_values, is_among, spread_by
 from storemetrics.plans.activity import events
 from storemetrics.sources.shop import Shop
 
@@ -19,7 +19,8 @@ def browsing_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 3
     orders = shop.orders.withColumn("product_id", F.lit(None))
     activity = events(shop.views, orders, "product_id").where("customer_id IS NOT NULL")
     busy = hot_values(activity, "customer_id")
-    ordinary = activity.where(~is_among("customer_id", busy))
+    size = shop.views.count() + orders.count()
+    ordinary = spread_by(activity.where(~is_among("customer_id", busy)), ["customer_id"], size)
     sessions = _summarized(_with_session_start(ordinary, "time", "time", pause_minutes))
     if busy:
         slotted = activity.where(is_among("customer_id", busy)).withColumn("slot", time_slot("time", pause_minutes))

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from storemetrics.jobs import JOBS
 from storemetrics.operators import skew
@@ -44,3 +45,9 @@ def test_publishing_joins_the_facts_in_tasks_of_bounded_size(spark, crowded_shop
     paths = dict(rows(JOBS["publish_store"](spark, store_dir, str(tmp_path / "published")), "table_name", "path"))
     assert_matches_sql(spark.read.parquet(paths["dashboard_demand"]), SQL["dashboard_refresh"], crowded_shop)
     assert widest_stage() >= VIEWS / ROWS_PER_TASK
+
+
+def test_sessions_are_built_in_tasks_of_bounded_size(spark, crowded_shop):
+    sessions = JOBS["browsing_sessions"](spark, crowded_shop)
+    assert_matches_sql(sessions, SQL["browsing_sessions"], crowded_shop)
+    assert max(rows(sessions.groupBy(F.spark_partition_id()).sum("views"), "sum(views)")) <= (2 * ROWS_PER_TASK,)
