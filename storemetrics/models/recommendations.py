@@ -9,12 +9,13 @@ shop. A customer's best products are always among the first unseen ones of their
 are exact without scoring every product for every customer.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemetrics.functions.figures import zero_if_null
 from storemetrics.operators.keys import join_null_safe
 from storemetrics.operators.ordering import with_earlier
+from storemetrics.operators.skew import hot_values, is_among, spread_by
 from storemetrics.scratch import materialize
 from storemetrics.sources.shop import Shop
 
@@ -31,12 +32,10 @@ def product_recommendations(spark: SparkSession, data_dir: str, places: int = 10
     """
     shop = Shop(spark, data_dir)
     catalogue = shop.products.selectExpr("id AS product_id", "category_id")
-    viewed = materialize(
-        shop.views.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "product_id")
-        .agg(F.to_date(F.min("view_timestamp")).alias("first"), F.to_date(F.max("view_timestamp")).alias("last"))
-        .join(catalogue, "product_id")
-    )
+    known = shop.views.where("customer_id IS NOT NULL").withColumn("date", F.to_date("view_timestamp"))
+    span = F.min("date").alias("first"), F.max("date").alias("last")
+    pairs = _per_customer(known, "product_id", shop.views.count(), hot_values(known, "customer_id"), *span)
+    viewed = materialize(pairs.join(catalogue, "product_id"))
     history = viewed.where(F.datediff(viewed.agg(F.max("last")).scalar(), "first") >= held_out_days)
     return recommend(history, places)
 
@@ -45,22 +44,20 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     """(customer_id, place, product_id, score) from distinct (customer_id, product_id, category_id) rows."""
     shelves = materialize(_shelves(history))
     shelved = history.join(shelves, "product_id")
-    tastes = materialize(
-        shelved.groupBy("customer_id", "shelf").agg(
-            F.count("*").alias("viewed"), F.expr(f"{_SEEN_SLOTS} FILTER (WHERE page = 0) AS seen")
-        )
-    )
+    taste = F.count("*").alias("viewed"), F.expr(f"{_SEEN_SLOTS} FILTER (WHERE page = 0) AS seen")
+    tastes = materialize(_per_customer(shelved, "shelf", history.count(), hot_values(history, "customer_id"), *taste))
     prior = _prior_strength(tastes, shelves)
     own_taste = F.when(F.col("shelf").isNotNull(), F.col("viewed") * F.col("shelf_share")).otherwise(0)
     best = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
     # Nearly all candidates are on first pages. Written apart, those are small enough for Spark to broadcast.
     on_first_pages = _first_unseen(tastes.withColumn("page", F.lit(0)), materialize(shelves.where("page = 0")), places)
     on_later_pages = _first_unseen(_later_pages(tastes, shelved, places), shelves.where("page > 0"), places)
+    candidates = on_first_pages.unionByName(on_later_pages).select(
+        "customer_id", "product_id", (own_taste + prior * F.col("shop_share")).alias("weight")
+    )
     # A customer has a few candidates per category, so one shuffle by customer can serve all that follows.
     return (
-        on_first_pages.unionByName(on_later_pages)
-        .select("customer_id", "product_id", (own_taste + prior * F.col("shop_share")).alias("weight"))
-        .repartition("customer_id")
+        spread_by(candidates, ["customer_id"], tastes.count() * min(places, _PAGE))
         .groupBy("customer_id", "product_id")
         .agg(F.max("weight").alias("weight"))
         .withColumn("place", F.row_number().over(best))
@@ -70,6 +67,19 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     )
 
 
+def _per_customer(rows: DataFrame, column: str, size: int, busy: list, *figures: Column) -> DataFrame:
+    """The `figures` per customer and `column`, in up to `size` groups.
+
+    Most groups have a row or two, so grouping before the shuffle would only hold a task's whole input in memory.
+    It does pay for the `busy` customers, whose rows are too many for one task.
+    """
+    ordinary = spread_by(rows.where(~is_among("customer_id", busy)), ["customer_id"], size)
+    groups = ordinary.groupBy("customer_id", column).agg(*figures)
+    if busy:
+        groups = groups.union(rows.where(is_among("customer_id", busy)).groupBy("customer_id", column).agg(*figures))
+    return groups
+
+
 def _shelves(history: DataFrame) -> DataFrame:
     """Each product's page and slot on its shelves, and its share of their viewers and of the shop's."""
     popularity = history.groupBy("product_id", "category_id").agg(F.count("*").alias("viewers"))

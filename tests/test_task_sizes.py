@@ -51,3 +51,9 @@ def test_sessions_are_built_in_tasks_of_bounded_size(spark, crowded_shop):
     sessions = JOBS["browsing_sessions"](spark, crowded_shop)
     assert_matches_sql(sessions, SQL["browsing_sessions"], crowded_shop)
     assert max(rows(sessions.groupBy(F.spark_partition_id()).sum("views"), "sum(views)")) <= (2 * ROWS_PER_TASK,)
+
+
+def test_recommendations_are_ranked_in_tasks_of_bounded_size(spark, crowded_shop):
+    lists = JOBS["product_recommendations"](spark, crowded_shop, held_out_days=0)
+    per_task = [count for _, count in rows(lists.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600 * 10 and max(per_task) <= 3 * ROWS_PER_TASK
