@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storemetrics.dashboards.users import USER_WINDOWS
 from storemetrics.functions.figures import money_sum, zero_if_null
-from storemetrics.operators.skew import heavy_values, join_in_lanes
+from storemetrics.operators.skew import heavy_values, join_in_lanes, spread_by
 from storemetrics.operators.trailing import trailing_distinct
 from storemetrics.plans.activity import customer_days, events
 from storemetrics.plans.catalogue import product_events, with_name
@@ -75,6 +75,8 @@ def _demand(shop: Shop, active: DataFrame) -> DataFrame:
 
 
 def _daily(shop: Shop, active: DataFrame) -> DataFrame:
+    """Once a customer's days lie together, they are told apart and counted without another large shuffle."""
+    active = spread_by(active, ["customer_id"], active.count())
     users = trailing_distinct(active, "customer_id", USER_WINDOWS)
     kpis = measure_days(active, sold_items(shop.orders, shop.items, shop.products))
     totals = ("views", "orders", "revenue")

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from storemetrics.dashboards.refresh import DAILY, dashboard_tables
 from storemetrics.jobs import JOBS
 from storemetrics.operators import skew
 from storemetrics.sources.shop import Shop
@@ -57,3 +58,9 @@ def test_recommendations_are_ranked_in_tasks_of_bounded_size(spark, crowded_shop
     lists = JOBS["product_recommendations"](spark, crowded_shop, held_out_days=0)
     per_task = [count for _, count in rows(lists.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 600 * 10 and max(per_task) <= 3 * ROWS_PER_TASK
+
+
+def test_dashboards_count_active_users_in_tasks_of_bounded_size(spark, crowded_shop, widest_stage):
+    daily = dashboard_tables(Shop(spark, crowded_shop))[DAILY]
+    assert_matches_sql(daily.select("date", "dau", "wau", "mau"), SQL["active_users"], crowded_shop)
+    assert widest_stage() >= VIEWS / ROWS_PER_TASK
